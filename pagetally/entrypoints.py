@@ -11,16 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions.dumpnames import hour_of_path
+from pagetally.functions.dumpnames import hour_of_path, utc_instant
+from pagetally.functions.projects import projects_table
+from pagetally.operators import audits as audit_ops
 from pagetally.operators import folder as folder_ops
+from pagetally.operators import history as history_ops
+from pagetally.operators import pages as page_ops
 from pagetally.operators import parse as parse_ops
+from pagetally.operators import timeseries as series_ops
 from pagetally.operators import totals as totals_ops
 from pagetally.plans import reports as report_ops
 from pagetally.sources import tables
 
-# Files naming an hour before this instant form the first of two batches in
-# the jobs that demonstrate merging and archiving (2030-03-08 00:00 UTC).
-SECOND_WEEK_START = "2030-03-08 00:00:00"
+# The covered fortnight of dumps: week one starts 2030-03-01 00:00 UTC, week
+# two 2030-03-08 00:00 UTC, and the span ends before 2030-03-15 00:00 UTC.
+WEEK1_START = (2030, 3, 1)
+WEEK2_START = (2030, 3, 8)
+SPAN_END = (2030, 3, 15)
+
+# Late deliveries are restated as of this instant, when hours were first
+# reported (2030-03-12 00:00 UTC).
+RESTATE_CUTOFF = (2030, 3, 12)
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +89,7 @@ def merge_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     at both report levels."""
     views = _views(spark, tables_dir, ["language", "project", "request_count"])
     hour = hour_of_path(F.col("file_path"))
-    first = hour < F.to_timestamp(F.lit(SECOND_WEEK_START))
+    first = hour < utc_instant(*WEEK2_START)
     early = views.filter(F.coalesce(first, F.lit(False)))
     rest = views.filter(~F.coalesce(first, F.lit(False)))
     return totals_ops.merged_levels(
@@ -166,3 +177,193 @@ def request_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals_ops.request_count_histogram(
         _views(spark, tables_dir, ["project", "request_count"])
     )
+
+
+def _hourly_views(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
+    return parse_ops.hourly_pageviews(_landed(spark, tables_dir), columns)
+
+
+def hourly_requests_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per file hour and language."""
+    return series_ops.hourly_requests_by_language(
+        _hourly_views(spark, tables_dir, ["language", "request_count"])
+    )
+
+
+def daily_requests_by_language_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per UTC day, language and project."""
+    return series_ops.daily_requests_by_language_project(
+        _hourly_views(spark, tables_dir, ["language", "project", "request_count"])
+    )
+
+
+def language_rank_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense rank of languages by daily requests."""
+    return series_ops.language_rank_by_day(daily_requests_by_language_project(spark, tables_dir))
+
+
+def cumulative_hourly_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of each language's requests, hour by hour."""
+    return series_ops.cumulative_hourly_requests(hourly_requests_by_language(spark, tables_dir))
+
+
+def hourly_anomalies_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of unusually high traffic per language (above mean + 3 sigma)."""
+    return series_ops.hourly_anomalies_by_language(hourly_requests_by_language(spark, tables_dir))
+
+
+def week_over_week_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second week's requests against the first week's, per language."""
+    return series_ops.week_over_week(
+        hourly_requests_by_language(spark, tables_dir),
+        utc_instant(*WEEK1_START),
+        utc_instant(*WEEK2_START),
+        utc_instant(*SPAN_END),
+    )
+
+
+def hourly_ewma_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exponentially weighted hourly baseline per language over the whole span."""
+    return series_ops.hourly_ewma_baseline(hourly_requests_by_language(spark, tables_dir))
+
+
+def restate_late_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly language totals that change once late deliveries are counted."""
+    landed = _landed(spark, tables_dir)
+    cutoff = utc_instant(*RESTATE_CUTOFF)
+    cols = ["language", "request_count"]
+    before = series_ops.hourly_requests_by_language(
+        parse_ops.hourly_pageviews(landed.filter(F.col("received_at") <= cutoff), cols)
+    )
+    after = series_ops.hourly_requests_by_language(parse_ops.hourly_pageviews(landed, cols))
+    return series_ops.hourly_changes(before, after, cutoff)
+
+
+def page_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and lines per page and hour."""
+    return page_ops.page_hourly_series(
+        _hourly_views(spark, tables_dir, ["language", "project", "page_title", "request_count"])
+    )
+
+
+def page_lifespan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_ops.page_lifespan(page_hourly_series(spark, tables_dir))
+
+
+def new_pages_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_ops.new_pages_per_hour(page_hourly_series(spark, tables_dir))
+
+
+def hourly_trending_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_ops.hourly_trending_pages(page_hourly_series(spark, tables_dir))
+
+
+def top_pages_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_ops.top_pages_by_language(
+        _views(spark, tables_dir, ["language", "project", "page_title", "request_count"])
+    )
+
+
+def top_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_ops.top_languages(requests_by_language(spark, tables_dir))
+
+
+def _classified(spark: SparkSession, tables_dir: str, payload) -> DataFrame:
+    return parse_ops.parsed_folder_lines(_landed(spark, tables_dir), payload)
+
+
+def parse_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted and rejected folder lines per file."""
+    return audit_ops.parse_quality_by_file(_classified(spark, tables_dir, ["reason"]))
+
+
+def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per file and reason with an example line."""
+    return audit_ops.reject_reason_summary(rejected_lines(spark, tables_dir))
+
+
+def unknown_extension_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines refused for an unknown extension, summarized per extension."""
+    return audit_ops.unknown_extension_census(
+        _classified(spark, tables_dir, ["extension", "language", "request_count", "reason"])
+    )
+
+
+def _site_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_ops.site_code_counts(_classified(spark, tables_dir, ["site_code"]))
+
+
+def normalize_site_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw site code with its language, extension and validity."""
+    return audit_ops.normalize_site_codes(_site_code_counts(spark, tables_dir))
+
+
+def lookup_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every known or observed extension with its project and ordinal."""
+    return audit_ops.lookup_projects(normalize_site_codes(spark, tables_dir), projects_table(spark))
+
+
+def site_code_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site codes written in several letter cases."""
+    return audit_ops.site_code_case_variants(_site_code_counts(spark, tables_dir))
+
+
+def dump_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a job would read from the input folder, entry by entry."""
+    return audit_ops.dump_file_inventory(
+        tables.dump_listing(spark, tables_dir), _landed(spark, tables_dir)
+    )
+
+
+def missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_ops.missing_hours(tables.dump_listing(spark, tables_dir), _landed(spark, tables_dir))
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_ops.late_deliveries(tables.deliveries(spark, tables_dir))
+
+
+def delivery_line_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_ops.delivery_line_count_check(
+        tables.deliveries(spark, tables_dir), _landed(spark, tables_dir)
+    )
+
+
+def duplicate_file_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_ops.duplicate_file_copies(
+        tables.dump_listing(spark, tables_dir), scan_visible_lines(spark, tables_dir)
+    )
+
+
+def repeated_landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_ops.repeated_landed_rows(_landed(spark, tables_dir))
+
+
+def orphan_and_unlisted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_ops.orphan_and_unlisted_files(
+        tables.dump_listing(spark, tables_dir), _landed(spark, tables_dir)
+    )
+
+
+def report_history_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earlier published report lines as typed totals with their run."""
+    return history_ops.report_history_parse(tables.report_history(spark, tables_dir))
+
+
+def archive_run_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history_ops.archive_run_listing(report_history_parse(spark, tables_dir))
+
+
+def history_report_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history_ops.history_report_checks(report_history_parse(spark, tables_dir))
+
+
+def history_totals_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = report_history_parse(spark, tables_dir)
+    return history_ops.history_totals_trend(parsed, history_ops.archive_run_listing(parsed))
+
+
+def report_diff_vs_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fresh language totals against the currently published language report."""
+    stored = history_ops.current_language_totals(report_history_parse(spark, tables_dir))
+    return history_ops.report_diff(stored, requests_by_language(spark, tables_dir))

@@ -57,3 +57,15 @@ def codec_of(path: Column) -> Column:
         .when(name.endswith(".bz2"), F.lit("bzip2"))
         .otherwise(F.lit("none"))
     )
+
+
+def utc_instant(year: int, month: int, day: int, hour: int = 0) -> Column:
+    """A fixed UTC instant as a timestamp literal, independent of the session time zone."""
+    return F.make_timestamp(
+        F.lit(year), F.lit(month), F.lit(day), F.lit(hour), F.lit(0), F.lit(0), F.lit("UTC")
+    )
+
+
+def one_hour() -> Column:
+    """A one-hour day-time interval."""
+    return F.make_dt_interval(F.lit(0), F.lit(1))

@@ -38,8 +38,9 @@ def earliest_copies(
     ``copies`` names an optional column counting the rows that shared the
     position.
     """
+    order = [F.col(c).alias(f"_order_{c}") for c in _ORDER]
     aggs: list[Column] = [
-        F.min(F.struct(*[F.col(c) for c in (*_ORDER, *payload)])).alias(_FIRST)
+        F.min(F.struct(*order, *[F.col(c) for c in payload])).alias(_FIRST)
     ]
     if copies:
         aggs.append(F.count(F.lit(1)).alias(copies))
@@ -72,3 +73,15 @@ def dedupe_landed_lines(landed: DataFrame) -> DataFrame:
     return kept.select(
         "file_path", "byte_offset", "delivery_id", "value", "received_at", "copies"
     )
+
+
+# Reference SQL (DuckDB dialect) for the landing dedupe; tests compare it with
+# the DataFrame job.
+DEDUPE_LANDED_LINES_SQL = """
+SELECT file_path, byte_offset, delivery_id, value, received_at, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_path, byte_offset
+                               ORDER BY received_at, delivery_id) AS rn,
+         COUNT(*) OVER (PARTITION BY file_path, byte_offset) AS copies
+  FROM pagecount_lines
+) WHERE rn = 1
+"""

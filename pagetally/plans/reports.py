@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions.projects import project_ordinal
+from pagetally.operators.parse import PARSED_FOLDER_LINES_SQL as _PARSED
 
 LANGUAGE_REPORT = "lang_page_count"
 LANGUAGE_PROJECT_REPORT = "lang_project_page_count"
@@ -107,3 +108,49 @@ def split_report_line(value: Column) -> tuple[Column, Column]:
         has_tab & total_text.rlike(r"\A[+-]?[0-9]+\z"), total_text.try_cast("bigint")
     )
     return key, total
+
+
+# Reference SQL (DuckDB dialect) for the report order and text, on top of the
+# parse's common table expressions; tests compare each with its DataFrame job.
+
+_ORDINAL = """CASE project WHEN 'WIKIPEDIA' THEN 0 WHEN 'WIKIBOOKS' THEN 1
+  WHEN 'WIKTIONARY' THEN 2 WHEN 'WIKIMEDIA' THEN 3 WHEN 'WIKIPEDIA_MOBILE' THEN 4
+  WHEN 'WIKINEWS' THEN 5 WHEN 'WIKIQUOTE' THEN 6 WHEN 'WIKISOURCE' THEN 7
+  WHEN 'WIKIVERSITY' THEN 8 WHEN 'MEDIAWIKI' THEN 9 END"""
+
+_TOTALS_CTE = """
+, pairs AS (
+  SELECT language, project, CAST(SUM(request_count) AS BIGINT) AS total_requests
+  FROM pageviews GROUP BY language, project
+), langs AS (
+  SELECT language, CAST(SUM(request_count) AS BIGINT) AS total_requests
+  FROM pageviews GROUP BY language
+)
+"""
+
+SORTED_LANGUAGES_SQL = _PARSED + _TOTALS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY language) AS INT) AS position, language, total_requests
+FROM langs
+"""
+
+SORTED_LANGUAGE_PROJECTS_SQL = _PARSED + _TOTALS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY language, """ + _ORDINAL + """) AS INT) AS position,
+       language, project, total_requests
+FROM pairs
+"""
+
+KEY_LABELS_SQL = _PARSED + _TOTALS_CTE + """
+SELECT language, project,
+       'LangProjectKey [language=' || language || ', project=' || project || ']' AS label
+FROM pairs
+"""
+
+TEXT_REPORT_LINES_SQL = _PARSED + _TOTALS_CTE + """
+SELECT 'lang_page_count' AS report, language || chr(9) || CAST(total_requests AS VARCHAR) AS line
+FROM langs
+UNION ALL
+SELECT 'lang_project_page_count',
+       'LangProjectKey [language=' || language || ', project=' || project || ']' || chr(9)
+       || CAST(total_requests AS VARCHAR)
+FROM pairs
+"""
