@@ -20,7 +20,12 @@ from pagetally.operators import pages as page_ops
 from pagetally.operators import parse as parse_ops
 from pagetally.operators import timeseries as series_ops
 from pagetally.operators import totals as totals_ops
+from pagetally.plans import backfill as backfill_plan
+from pagetally.plans import ingest as ingest_plan
+from pagetally.plans import jobs as jobs_plan
 from pagetally.plans import reports as report_ops
+from pagetally.plans import store as store_plan
+from pagetally.plans.workspace import new_work_dir
 from pagetally.sources import tables
 
 # The covered fortnight of dumps: week one starts 2030-03-01 00:00 UTC, week
@@ -228,14 +233,16 @@ def hourly_ewma_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restate_late_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly language totals that change once late deliveries are counted."""
-    landed = _landed(spark, tables_dir)
+    """Hourly language totals that change once late deliveries are counted.
+
+    One pass: a position's copies landed by the cutoff include its earliest
+    copy exactly when that copy landed by then, so the totals known at the
+    cutoff come from folder lines whose kept copy landed by the cutoff.
+    """
     cutoff = utc_instant(*RESTATE_CUTOFF)
-    cols = ["language", "request_count"]
-    before = series_ops.hourly_requests_by_language(
-        parse_ops.hourly_pageviews(landed.filter(F.col("received_at") <= cutoff), cols)
-    )
-    after = series_ops.hourly_requests_by_language(parse_ops.hourly_pageviews(landed, cols))
+    views = _hourly_views(spark, tables_dir, ["language", "request_count", "received_at"])
+    before = series_ops.hourly_requests_by_language(views.filter(F.col("received_at") <= cutoff))
+    after = series_ops.hourly_requests_by_language(views)
     return series_ops.hourly_changes(before, after, cutoff)
 
 
@@ -367,3 +374,125 @@ def report_diff_vs_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fresh language totals against the currently published language report."""
     stored = history_ops.current_language_totals(report_history_parse(spark, tables_dir))
     return history_ops.report_diff(stored, requests_by_language(spark, tables_dir))
+
+
+def _report_base(spark: SparkSession, label: str) -> str:
+    return new_work_dir(spark, label)
+
+
+def _published_totals(spark: SparkSession, folder: str, report: str) -> DataFrame:
+    lines = jobs_plan.read_published(spark, folder, report)
+    if report == report_ops.LANGUAGE_REPORT:
+        return lines.select(F.col("report_key").alias("language"), "total_requests")
+    label = history_ops.KEY_LABEL_PATTERN
+    return lines.select(
+        F.regexp_extract("report_key", label, 1).alias("language"),
+        F.regexp_extract("report_key", label, 2).alias("project"),
+        "total_requests",
+    )
+
+
+def lang_page_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the language report over the folder lines and read it back."""
+    base = _report_base(spark, "lang-page-count")
+    classified = jobs_plan.classified_landed(_landed(spark, tables_dir))
+    _, runs = jobs_plan.run_reports(spark, classified, base, [report_ops.LANGUAGE_REPORT])
+    return _published_totals(spark, runs[0].path, report_ops.LANGUAGE_REPORT)
+
+
+def lang_project_page_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the language-and-project report over the folder lines and read it back."""
+    base = _report_base(spark, "lang-project-page-count")
+    classified = jobs_plan.classified_landed(_landed(spark, tables_dir))
+    _, runs = jobs_plan.run_reports(spark, classified, base, [report_ops.LANGUAGE_PROJECT_REPORT])
+    return _published_totals(spark, runs[0].path, report_ops.LANGUAGE_PROJECT_REPORT)
+
+
+def two_report_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both reports from one read of the folder lines, language report first."""
+    base = _report_base(spark, "two-reports")
+    classified = jobs_plan.classified_landed(_landed(spark, tables_dir))
+    _, runs = jobs_plan.run_reports(spark, classified, base, report_ops.REPORTS)
+    first, second = (jobs_plan.read_published(spark, r.path, r.report) for r in runs)
+    return first.unionByName(second)
+
+
+def publish_with_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the language report for the first week, then for everything, to one
+    base; read the current and the archived run back."""
+    base = _report_base(spark, "publish-archive")
+    landed = _landed(spark, tables_dir)
+    first_week = hour_of_path(F.col("file_path")) < utc_instant(*WEEK2_START)
+    early = jobs_plan.classified_landed(landed).filter(F.coalesce(first_week, F.lit(False)))
+    jobs_plan.run_reports(spark, early, base, [report_ops.LANGUAGE_REPORT])
+    _, runs = jobs_plan.run_reports(
+        spark, jobs_plan.classified_landed(landed), base, [report_ops.LANGUAGE_REPORT]
+    )
+    current = _published_totals(spark, runs[0].path, report_ops.LANGUAGE_REPORT)
+    archived = _published_totals(spark, runs[0].archive, report_ops.LANGUAGE_REPORT)
+    return current.select(F.lit("current").alias("run"), "*").unionByName(
+        archived.select(F.lit("archived").alias("run"), "*")
+    )
+
+
+def sharded_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the language report as at most four sorted files and list their lines."""
+    folder = new_work_dir(spark, "sharded-report")
+    report_ops.write_report_files(
+        requests_by_language(spark, tables_dir), report_ops.LANGUAGE_REPORT, folder
+    )
+    return report_ops.read_report_files(spark, folder)
+
+
+def ingest_pageviews_with_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store typed page views (by hour) and rejects in one pass; list every folder
+    line once with its verdict, read back from the two stored tables."""
+    root = new_work_dir(spark, "ingest")
+    ingest_plan.ingest_with_rejects(_landed(spark, tables_dir), root)
+    pageviews, rejects = ingest_plan.read_ingested(spark, root)
+    return pageviews.select(
+        "file_path", "byte_offset", "hour", F.lit(True).alias("accepted"),
+        F.lit(None).cast("string").alias("reason"),
+    ).unionByName(
+        rejects.select(
+            "file_path", "byte_offset", "hour", F.lit(False).alias("accepted"), "reason"
+        )
+    )
+
+
+# Deliveries ingested per run by the incremental ingest job.
+DELIVERIES_PER_RUN = 200
+
+
+def incremental_ingest_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest deliveries in runs, one run stopped before its commit and redone,
+    and read the resulting page-view table."""
+    table = new_work_dir(spark, "incremental")
+    landed = _landed(spark, tables_dir)
+    deliveries = tables.deliveries(spark, tables_dir)
+    ingest_plan.ingest_deliveries(spark, landed, deliveries, table, DELIVERIES_PER_RUN, max_runs=1)
+    ingest_plan.ingest_deliveries(spark, landed, deliveries, table, DELIVERIES_PER_RUN)
+    return ingest_plan.read_ingested_pageviews(spark, table)
+
+
+def cumulative_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start a store from the published language report, upsert the totals of all
+    folder lines twice (the second time is a no-op), and return the store."""
+    store = new_work_dir(spark, "cumulative")
+    stored = history_ops.current_language_totals(report_history_parse(spark, tables_dir))
+    store_plan.initialize(spark, store, stored)
+    batch = requests_by_language(spark, tables_dir)
+    batch_id = f"folder-lines:{tables_dir.rstrip('/')}"
+    store_plan.upsert_batch(spark, store, batch, batch_id)
+    store_plan.upsert_batch(spark, store, batch, batch_id)
+    return store_plan.current_totals(spark, store)
+
+
+def backfill_hourly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Republish the language report once per file hour, in order, and read every
+    run back."""
+    base = new_work_dir(spark, "backfill")
+    folders = backfill_plan.backfill_language_reports(
+        spark, hourly_requests_by_language(spark, tables_dir), base, f"{base}/_stage"
+    )
+    return backfill_plan.read_backfill(spark, folders)

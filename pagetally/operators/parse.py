@@ -138,12 +138,12 @@ def request_counts(landed: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the folder lines and the parse, written
 # independently of the DataFrame code above; tests compare the two.  Each
 # query below appends its final SELECT to these common table expressions.
-PARSED_FOLDER_LINES_SQL = r"""
+_PARSED_FOLDER_LINES_TEMPLATE = r"""
 WITH folder_lines AS (
   SELECT file_path, byte_offset,
          regexp_replace(coalesce(value, ''), '\r$', '') AS value,
          received_at, delivery_id
-  FROM pagecount_lines
+  FROM {source}
   WHERE NOT (starts_with(regexp_extract(file_path, '[^/]*$'), '_')
              OR starts_with(regexp_extract(file_path, '[^/]*$'), '.'))
   QUALIFY row_number() OVER (PARTITION BY file_path, byte_offset
@@ -161,7 +161,7 @@ split_sites AS (
   FROM sites
 ),
 typed AS (
-  SELECT file_path, byte_offset, value, n_fields, dots_only,
+  SELECT file_path, byte_offset, value, received_at, n_fields, dots_only,
          split_part(value, ' ', 1) AS site_code,
          CASE WHEN NOT dots_only THEN parts[1] END AS language,
          CASE WHEN NOT dots_only THEN coalesce(parts[2], '') END AS extension,
@@ -191,6 +191,7 @@ classified AS (
 ),
 pageviews AS (
   SELECT file_path, byte_offset, language, project, page_title, request_count, content_size,
+         received_at,
          CASE WHEN regexp_matches(regexp_extract(file_path, '[^/]*$'),
                                   '^pagecounts-[0-9]{8}-[0-9]{6}')
               THEN make_timestamptz(
@@ -203,6 +204,15 @@ pageviews AS (
 )
 """
 
+
+
+def parsed_folder_lines_sql(source: str = "pagecount_lines") -> str:
+    """The parse's common table expressions over ``source`` (a table or subquery)."""
+    return _PARSED_FOLDER_LINES_TEMPLATE.replace("{source}", source)
+
+
+PARSED_FOLDER_LINES_SQL = parsed_folder_lines_sql()
+
 PARSE_PAGEVIEWS_SQL = PARSED_FOLDER_LINES_SQL + """
 SELECT file_path, byte_offset, language, project, page_title, request_count, content_size
 FROM pageviews

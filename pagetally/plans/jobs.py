@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from pagetally.functions.lines import parse_error_message
 from pagetally.operators.folder import earliest_copies, visible_landed
+from pagetally.operators.parse import PARSED_FOLDER_LINES_SQL as _PARSED
 from pagetally.operators.parse import classify
 from pagetally.operators.totals import merge_totals, requests_by_language_project
 from pagetally.plans.publish import DEFAULT_OUTPUT_BASE, publish
@@ -204,3 +205,34 @@ def read_published(spark: SparkSession, folder: str, report: str) -> DataFrame:
     return lines.select(
         F.lit(report).alias("report"), key.alias("report_key"), total.alias("total_requests")
     )
+
+
+# Reference SQL (DuckDB dialect) for what the report jobs publish, on top of the
+# parse's common table expressions; tests compare it with the files read back.
+_FILE_HOUR_SQL = """CASE WHEN regexp_matches(regexp_extract(file_path, '[^/]*$'),
+                                '^pagecounts-[0-9]{8}-[0-9]{6}')
+  THEN make_timestamptz(CAST(substr(regexp_extract(file_path, '[^/]*$'), 12, 4) AS INT),
+                        CAST(substr(regexp_extract(file_path, '[^/]*$'), 16, 2) AS INT),
+                        CAST(substr(regexp_extract(file_path, '[^/]*$'), 18, 2) AS INT),
+                        CAST(substr(regexp_extract(file_path, '[^/]*$'), 21, 2) AS INT),
+                        0, 0.0, 'UTC') END"""
+
+TWO_REPORT_WORKFLOW_SQL = _PARSED + """
+SELECT 'lang_page_count' AS report, language AS report_key,
+       CAST(SUM(request_count) AS BIGINT) AS total_requests
+FROM pageviews GROUP BY language
+UNION ALL
+SELECT 'lang_project_page_count',
+       'LangProjectKey [language=' || language || ', project=' || project || ']',
+       CAST(SUM(request_count) AS BIGINT)
+FROM pageviews GROUP BY language, project
+"""
+
+PUBLISH_WITH_ARCHIVE_SQL = _PARSED + """
+SELECT 'current' AS run, language, CAST(SUM(request_count) AS BIGINT) AS total_requests
+FROM pageviews GROUP BY language
+UNION ALL
+SELECT 'archived', language, CAST(SUM(request_count) AS BIGINT)
+FROM pageviews WHERE """ + _FILE_HOUR_SQL + """ < TIMESTAMPTZ '2030-03-08 00:00:00+00'
+GROUP BY language
+"""

@@ -154,3 +154,27 @@ SELECT 'lang_project_page_count',
        || CAST(total_requests AS VARCHAR)
 FROM pairs
 """
+
+
+def read_report_files(spark, folder: str) -> DataFrame:
+    """Lines of a written report with their file: file_name, line_no (1-based),
+    language, total_requests.
+
+    Each file is read whole; report files hold one line per key, so they stay
+    small whatever the input size.
+    """
+    files = spark.read.text(folder, wholetext=True).select(
+        F.substring_index(F.col("_metadata.file_path"), "/", -1).alias("file_name"),
+        F.col("value").alias("text"),
+    )
+    lines = files.select(
+        "file_name",
+        F.posexplode(F.split(F.regexp_replace("text", "\n\\z", ""), "\n")).alias("pos", "value"),
+    ).filter(F.col("value") != "")
+    key, total = split_report_line(F.col("value"))
+    return lines.select(
+        "file_name",
+        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+        key.alias("language"),
+        total.alias("total_requests"),
+    )
