@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from pagetally.functions.dumpnames import hour_of_path, utc_instant
 from pagetally.functions.projects import projects_table
+from pagetally.operators import approx as approx_ops
 from pagetally.operators import audits as audit_ops
 from pagetally.operators import folder as folder_ops
 from pagetally.operators import history as history_ops
 from pagetally.operators import pages as page_ops
 from pagetally.operators import parse as parse_ops
+from pagetally.operators import profiles as profile_ops
 from pagetally.operators import timeseries as series_ops
+from pagetally.operators import titles as title_ops
 from pagetally.operators import totals as totals_ops
 from pagetally.plans import backfill as backfill_plan
 from pagetally.plans import ingest as ingest_plan
@@ -496,3 +499,58 @@ def backfill_hourly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, hourly_requests_by_language(spark, tables_dir), base, f"{base}/_stage"
     )
     return backfill_plan.read_backfill(spark, folders)
+
+
+# Fraction and seed of the exploration sample of accepted lines.
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 20300301
+
+
+def approx_distinct_pages_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct pages per language (HyperLogLog++)."""
+    return approx_ops.approx_distinct_pages_by_language(
+        _views(spark, tables_dir, ["language", "project", "page_title"])
+    )
+
+
+def approx_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages carrying at least a thousandth of all requests."""
+    return approx_ops.approx_top_pages(
+        _views(spark, tables_dir, ["language", "project", "page_title", "request_count"])
+    )
+
+
+def approx_request_quantiles_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of per-line requests per project."""
+    return approx_ops.approx_request_quantiles_by_project(
+        _views(spark, tables_dir, ["project", "request_count"])
+    )
+
+
+def sample_accepted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of accepted page views."""
+    return approx_ops.sample_lines(_views(spark, tables_dir), SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+def decoded_title_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per page with percent escapes decoded."""
+    return title_ops.decoded_title_totals(
+        _views(spark, tables_dir, ["language", "project", "page_title", "request_count"])
+    )
+
+
+def title_unicode_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages whose raw titles differ only in Unicode composition."""
+    return title_ops.title_unicode_variants(
+        _views(spark, tables_dir, ["language", "project", "page_title", "request_count"])
+    )
+
+
+def kmeans_language_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Languages clustered by the shape of their daily traffic cycle."""
+    return profile_ops.kmeans_language_profiles(hourly_requests_by_language(spark, tables_dir))
+
+
+def forecast_next_day_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's requests forecast for the day after the span."""
+    return profile_ops.forecast_next_day(hourly_requests_by_language(spark, tables_dir))
