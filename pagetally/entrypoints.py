@@ -30,6 +30,8 @@ from pagetally.plans import reports as report_ops
 from pagetally.plans import store as store_plan
 from pagetally.plans.workspace import new_work_dir
 from pagetally.sources import tables
+from pagetally.streaming import jobs as stream_jobs
+from pagetally.streaming import tally as stream_tally
 
 # The covered fortnight of dumps: week one starts 2030-03-01 00:00 UTC, week
 # two 2030-03-08 00:00 UTC, and the span ends before 2030-03-15 00:00 UTC.
@@ -554,3 +556,31 @@ def kmeans_language_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_next_day_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language's requests forecast for the day after the span."""
     return profile_ops.forecast_next_day(hourly_requests_by_language(spark, tables_dir))
+
+
+def _stream_tally(spark: SparkSession, tables_dir: str, tally, label: str) -> DataFrame:
+    """Run a streaming tally over the landed lines, then restart it from its
+    checkpoint (which finds nothing new) and return the totals."""
+    work = new_work_dir(spark, label)
+    stream = stream_jobs.landed_stream(spark, tables_dir, f"{tables.LANDED_LINES}.parquet")
+    for _ in range(2):
+        query = stream_tally.start(spark, stream, f"{work}/state", f"{work}/checkpoint", tally)
+        query.awaitTermination()
+    return stream_tally.latest_totals(spark, f"{work}/state", tally)
+
+
+def streaming_language_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language totals kept up to date from the landed lines read as a stream."""
+    return _stream_tally(spark, tables_dir, stream_jobs.LANGUAGE_TOTALS, "stream-language-totals")
+
+
+def streaming_hourly_windows_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly language totals by file hour, closing each hour a day after it ends."""
+    return _stream_tally(
+        spark, tables_dir, stream_jobs.HOURLY_WITH_LATE_CUTOFF, "stream-hourly-late"
+    )
+
+
+def streaming_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per landing hour and reason, from the stream."""
+    return _stream_tally(spark, tables_dir, stream_jobs.REJECT_MONITOR, "stream-rejects")
