@@ -86,9 +86,8 @@ def backfill_language_reports(
     if not ops.exists(f"{stage}/_SUCCESS"):
         stage_reports(as_of_totals(hourly), stage)
     done = _published(ops, stage)
-    hours = sorted(
-        int(name.split("=", 1)[1]) for name in ops.list_names(stage) if name.startswith("as_of=")
-    )
+    staged = {int(n.split("=", 1)[1]) for n in ops.list_names(stage) if n.startswith("as_of=")}
+    hours = sorted(staged | set(done))
     ops.mkdirs(f"{stage}/{_LOG}")
     previous = None
     for as_of in hours:
