@@ -36,7 +36,8 @@ PARSE_ERROR_PREFIX = "Can't parse data: "
 
 def clean_landed_value(value: Column) -> Column:
     """A landed line as the file held it: NULL becomes '' and one trailing CR goes."""
-    return F.regexp_replace(F.coalesce(value, F.lit("")), r"\r\z", "")
+    text = F.coalesce(value, F.lit(""))
+    return F.when(text.endswith("\r"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
 def split_fields(value: Column) -> Column:

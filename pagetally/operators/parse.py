@@ -73,7 +73,11 @@ def classify(lines: DataFrame) -> DataFrame:
         .when(F.col("request_count").isNull(), F.lit("bad_request_count"))
         .when(F.col("content_size").isNull(), F.lit("bad_content_size"))
     )
-    return typed.withColumn("reason", reason).drop("_fields", "_code", "_dots_only", "_parts")
+    out = typed.withColumn("reason", reason).drop("_fields", "_code", "_dots_only", "_parts")
+    # Pass the parsed row through a one-row generator: filters on ``reason``
+    # then stay above the parse instead of being pushed below it, where
+    # Catalyst would inline and re-run the splits for every predicate.
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
 
 
 def accepted(classified: DataFrame) -> DataFrame:
