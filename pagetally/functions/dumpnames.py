@@ -27,15 +27,21 @@ def is_visible(path: Column) -> Column:
 
 
 def hour_of_path(path: Column) -> Column:
-    """UTC hour named by a dump file's base name, NULL for other names."""
+    """UTC hour named by a dump file's base name, NULL for other names.
+
+    One pattern check, then fixed positions: ``pagecounts-`` is 11 characters,
+    so the date starts at 12 and the hour at 21.
+    """
     name = base_name(path)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(name, DUMP_NAME_PATTERN, i).try_cast("int")
+    def part(start: int, length: int) -> Column:
+        return name.substr(start, length).try_cast("int")
 
     return F.when(
         name.rlike(DUMP_NAME_PATTERN),
-        F.try_make_timestamp(part(1), part(2), part(3), part(4), F.lit(0), F.lit(0), F.lit("UTC")),
+        F.try_make_timestamp(
+            part(12, 4), part(16, 2), part(18, 2), part(21, 2), F.lit(0), F.lit(0), F.lit("UTC")
+        ),
     )
 
 
