@@ -27,6 +27,7 @@ from pagetally.plans import backfill as backfill_plan
 from pagetally.plans import ingest as ingest_plan
 from pagetally.plans import jobs as jobs_plan
 from pagetally.plans import reports as report_ops
+from pagetally.plans import restate as restate_plan
 from pagetally.plans import store as store_plan
 from pagetally.plans.workspace import new_work_dir
 from pagetally.sources import tables
@@ -238,7 +239,8 @@ def hourly_ewma_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restate_late_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly language totals that change once late deliveries are counted.
+    """Hourly language totals that change once late deliveries are counted; the
+    changed hours are also replaced in a stored hourly table.
 
     One pass: a position's copies landed by the cutoff include its earliest
     copy exactly when that copy landed by then, so the totals known at the
@@ -248,7 +250,11 @@ def restate_late_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     views = _hourly_views(spark, tables_dir, ["language", "request_count", "received_at"])
     before = series_ops.hourly_requests_by_language(views.filter(F.col("received_at") <= cutoff))
     after = series_ops.hourly_requests_by_language(views)
-    return series_ops.hourly_changes(before, after, cutoff)
+    changes = series_ops.hourly_changes(before, after, cutoff)
+    stored = new_work_dir(spark, "hourly-totals")
+    restate_plan.store_hourly(before, stored)
+    restate_plan.restate_hours(after, changes, stored)
+    return changes
 
 
 def page_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:

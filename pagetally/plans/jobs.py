@@ -169,6 +169,19 @@ def run_reports(
     return snapshot, publish_reports(spark, snapshot, output_base, reports)
 
 
+def run_report(
+    spark: SparkSession,
+    report: str,
+    input_glob: str = DEFAULT_INPUT_GLOB,
+    output_base: str = DEFAULT_OUTPUT_BASE,
+) -> ReportRun:
+    """One report job by name (``lang_page_count`` or ``lang_project_page_count``)
+    over the dump files under ``input_glob``, published under ``output_base``."""
+    if report not in REPORTS:
+        raise ValueError(f"unknown report {report!r}; expected one of {REPORTS}")
+    return run_reports(spark, classified_files(spark, input_glob), output_base, [report])[1][0]
+
+
 def run_language_report(
     spark: SparkSession,
     input_glob: str = DEFAULT_INPUT_GLOB,

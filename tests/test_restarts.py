@@ -148,3 +148,22 @@ def test_backfill_resumes_from_the_first_unpublished_hour(spark, scratch):
     ]
     archives = [n for n in os.listdir(base) if n.startswith("lang_page_count") and n != "lang_page_count"]
     assert len(archives) == 2
+
+
+def test_restating_replaces_only_changed_hours(spark, scratch):
+    from pagetally.plans import restate
+
+    h = [dt.datetime(2030, 3, 1, i, tzinfo=dt.timezone.utc) for i in range(3)]
+    schema = "hour timestamp, language string, total_requests bigint"
+    before = spark.createDataFrame([(h[0], "en", 1), (h[1], "en", 2), (h[2], "de", 3)], schema)
+    after = spark.createDataFrame([(h[0], "en", 1), (h[1], "en", 5), (h[1], "fr", 1), (h[2], "de", 3)], schema)
+    path = os.path.join(scratch, "hourly")
+    restate.store_hourly(before, path)
+    untouched = sorted(f for f in os.listdir(path) if f.startswith("hour_key="))
+    stamp = {d: sorted(os.listdir(os.path.join(path, d))) for d in untouched}
+    restate.restate_hours(after, spark.createDataFrame([(h[1],)], "hour timestamp"), path)
+    got = sorted((r.hour.hour, r.language, r.total_requests) for r in restate.read_hourly(spark, path).collect())
+    assert got == [(0, "en", 1), (1, "en", 5), (1, "fr", 1), (2, "de", 3)]
+    for d in untouched:
+        if not d.endswith(str(int(h[1].timestamp()))):
+            assert sorted(os.listdir(os.path.join(path, d))) == stamp[d]
