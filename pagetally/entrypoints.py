@@ -145,46 +145,54 @@ def text_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def requests_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total requests per project and the number of languages with traffic in it."""
     return totals_ops.requests_by_project(_views(spark, tables_dir, ["language", "project", "request_count"]))
 
 
 def language_project_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per language with a request total per project and overall."""
     return totals_ops.language_project_pivot(
         _views(spark, tables_dir, ["language", "project", "request_count"])
     )
 
 
 def requests_grouping_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request totals per language and project, per language, per project and overall."""
     return totals_ops.requests_grouping_sets(
         _views(spark, tables_dir, ["language", "project", "request_count"])
     )
 
 
 def bytes_by_language_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content bytes, lines and requests per language and project."""
     return totals_ops.bytes_by_language_project(
         _views(spark, tables_dir, ["language", "project", "request_count", "content_size"])
     )
 
 
 def zero_and_negative_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-project pairs with accepted lines of zero or negative requests."""
     return totals_ops.zero_and_negative_counts(
         _views(spark, tables_dir, ["language", "project", "request_count"])
     )
 
 
 def distinct_pages_by_language_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct page titles and request totals per language and project."""
     return totals_ops.distinct_pages_by_language_project(
         _views(spark, tables_dir, ["language", "project", "page_title", "request_count"])
     )
 
 
 def project_share_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each project's share of its language's requests."""
     return totals_ops.project_share_by_language(
         _views(spark, tables_dir, ["language", "project", "request_count"])
     )
 
 
 def request_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and requests per project in power-of-two buckets of the request count."""
     return totals_ops.request_count_histogram(
         _views(spark, tables_dir, ["project", "request_count"])
     )
@@ -265,24 +273,29 @@ def page_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_lifespan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last hour, hours seen and total requests of every page."""
     return page_ops.page_lifespan(page_hourly_series(spark, tables_dir))
 
 
 def new_pages_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages first seen in each hour, per language."""
     return page_ops.new_pages_per_hour(page_hourly_series(spark, tables_dir))
 
 
 def hourly_trending_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five pages per hour whose requests rose most over the hour before."""
     return page_ops.hourly_trending_pages(page_hourly_series(spark, tables_dir))
 
 
 def top_pages_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most requested pages of every language."""
     return page_ops.top_pages_by_language(
         _views(spark, tables_dir, ["language", "project", "page_title", "request_count"])
     )
 
 
 def top_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty languages with the most requests."""
     return page_ops.top_languages(requests_by_language(spark, tables_dir))
 
 
@@ -334,30 +347,36 @@ def dump_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of the listed span without a visible listed file or without landed lines."""
     return audit_ops.missing_hours(tables.dump_listing(spark, tables_dir), _landed(spark, tables_dir))
 
 
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries that landed more than six hours after their file's hour ended."""
     return audit_ops.late_deliveries(tables.deliveries(spark, tables_dir))
 
 
 def delivery_line_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries whose declared line count differs from the lines landed."""
     return audit_ops.delivery_line_count_check(
         tables.deliveries(spark, tables_dir), _landed(spark, tables_dir)
     )
 
 
 def duplicate_file_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours named by several visible files, and whether the copies hold the same lines."""
     return audit_ops.duplicate_file_copies(
         tables.dump_listing(spark, tables_dir), scan_visible_lines(spark, tables_dir)
     )
 
 
 def repeated_landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File positions landed more than once, and whether the copies disagree."""
     return audit_ops.repeated_landed_rows(_landed(spark, tables_dir))
 
 
 def orphan_and_unlisted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files missing from the listing, and listed dump files that never landed."""
     return audit_ops.orphan_and_unlisted_files(
         tables.dump_listing(spark, tables_dir), _landed(spark, tables_dir)
     )
@@ -369,14 +388,17 @@ def report_history_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_run_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published run of each report, in the order produced."""
     return history_ops.archive_run_listing(report_history_parse(spark, tables_dir))
 
 
 def history_report_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health of every published run: lost files, unreadable lines, wrapped totals, order."""
     return history_ops.history_report_checks(report_history_parse(spark, tables_dir))
 
 
 def history_totals_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's total across successive runs of the language report."""
     parsed = report_history_parse(spark, tables_dir)
     return history_ops.history_totals_trend(parsed, history_ops.archive_run_listing(parsed))
 
