@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pagetally.operators.parse import PARSED_FOLDER_LINES_SQL
 from pagetally.plans.files import FileOps
 from pagetally.plans.publish import promote
-from pagetally.plans.reports import LANGUAGE_REPORT, REPORT_SHARDS, report_line, split_report_line
+from pagetally.plans.workspace import materialize_small
+from pagetally.plans.reports import LANGUAGE_REPORT, report_line, split_report_line
 
 _LOG = "_published"
 
@@ -54,11 +55,15 @@ def as_of_totals(hourly: DataFrame) -> DataFrame:
     return running.filter(F.col("_hours_with_lines") > 0).drop("_hours_with_lines")
 
 
-def stage_reports(totals: DataFrame, stage: str, shards: int = REPORT_SHARDS) -> None:
-    """Write every as-of report, at most ``shards`` sorted files per hour, under
-    ``<stage>/as_of=<epoch seconds>``."""
+def stage_reports(totals: DataFrame, stage: str) -> None:
+    """Write every as-of report under ``<stage>/as_of=<epoch seconds>``.
+
+    An as-of report holds one line per language, so each is written whole by
+    one task as a single sorted file (within the report format's four files,
+    each language in one); hours are spread over tasks by hash.
+    """
     keyed = totals.withColumn("as_of", F.unix_seconds("as_of_hour"))
-    ordered = keyed.repartition(shards, "language").sortWithinPartitions("as_of", "language")
+    ordered = keyed.repartition("as_of").sortWithinPartitions("as_of", "language")
     ordered.select(
         "as_of", report_line(F.col("language"), F.col("total_requests")).alias("value")
     ).write.partitionBy("as_of").text(stage)
@@ -84,7 +89,7 @@ def backfill_language_reports(
     """
     ops = FileOps(spark, base)
     if not ops.exists(f"{stage}/_SUCCESS"):
-        stage_reports(as_of_totals(hourly), stage)
+        stage_reports(as_of_totals(materialize_small(hourly)), stage)
     done = _published(ops, stage)
     staged = {int(n.split("=", 1)[1]) for n in ops.list_names(stage) if n.startswith("as_of=")}
     hours = sorted(staged | set(done))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Checkpoint a small aggregate that a job reads several times.
+
+    The rows go to the shared checkpoint folder once, which cuts the lineage,
+    so later reads (including scalar subqueries) do not recompute the input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
