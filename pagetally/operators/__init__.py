@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame jobs over landed lines, page views and report history."""

@@ -1,0 +1 @@
+"""Readers for the stored tables and for raw dump files."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs kept exact across stops and restarts."""
