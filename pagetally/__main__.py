@@ -1,6 +1,6 @@
 """Command line for the report jobs.
 
-    spark-submit --py-files pagetally.zip -m pagetally \\
+    spark-submit --py-files pagetally.zip pagetally/__main__.py \\
         --report lang_page_count --input '/wikidata/pageviews/*' --output-base /wikidata/output/
 
 ``--report all`` runs both reports from one read of the input, the language
