@@ -498,8 +498,9 @@ DELIVERIES_PER_RUN = 200
 
 
 def incremental_ingest_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest deliveries in runs, one run stopped before its commit and redone,
-    and read the resulting page-view table."""
+    """Ingest deliveries in committed runs of a bounded size: one invocation makes
+    a single run and stops, a second resumes from the commit markers until no
+    delivery is pending; then read the resulting page-view table."""
     table = new_work_dir(spark, "incremental")
     landed = _landed(spark, tables_dir)
     deliveries = tables.deliveries(spark, tables_dir)
