@@ -144,3 +144,11 @@ def test_only_rejected_lines_publish_an_empty_report(spark, scratch):
     write(os.path.join(folder, "pagecounts-20130101-000000"), ["en.trash A 1 1", ""])
     run = jobs.run_language_report(spark, folder + "/*", os.path.join(scratch, "output"))
     assert part_files(run.path) == []
+
+
+def test_empty_input_publishes_an_empty_report(spark, scratch):
+    folder = os.path.join(scratch, "empty")
+    os.makedirs(folder)
+    open(os.path.join(folder, "pagecounts-20130101-000000"), "w").close()
+    runs = jobs.run_all_reports(spark, folder + "/*", os.path.join(scratch, "output"))
+    assert [part_files(r.path) for r in runs] == [[], []]
