@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions.dumpnames import hour_of_path, utc_instant
+from pagetally.functions.dumpnames import hour_of_path, is_visible, utc_instant
 from pagetally.functions.projects import projects_table
 from pagetally.operators import approx as approx_ops
 from pagetally.operators import audits as audit_ops
@@ -523,11 +523,18 @@ def cumulative_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_hourly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Republish the language report once per file hour, in order, and read every
-    run back."""
+    """Republish the language report once per hour named by the folder's files,
+    in order, and read every run back."""
     base = new_work_dir(spark, "backfill")
+    visible = _landed(spark, tables_dir).filter(is_visible(F.col("file_path")))
+    hours = (
+        visible.select("file_path").distinct()
+        .select(hour_of_path(F.col("file_path")).alias("hour"))
+        .filter(F.col("hour").isNotNull())
+        .distinct()
+    )
     folders = backfill_plan.backfill_language_reports(
-        spark, hourly_requests_by_language(spark, tables_dir), base, f"{base}/_stage"
+        spark, hourly_requests_by_language(spark, tables_dir), base, f"{base}/_stage", hours
     )
     return backfill_plan.read_backfill(spark, folders)
 

@@ -25,14 +25,19 @@ from pagetally.plans.reports import LANGUAGE_REPORT, report_line, split_report_l
 _LOG = "_published"
 
 
-def as_of_totals(hourly: DataFrame) -> DataFrame:
+def as_of_totals(hourly: DataFrame, hours: DataFrame | None = None) -> DataFrame:
     """as_of_hour, language, total_requests: each language's requests up to every
-    hour present, from its first hour on.
+    hour, from its first hour on.
 
-    The grid is every language against the sorted list of hours present, which
-    is bounded by the span's length.
+    The hours are those of ``hourly`` plus any in ``hours`` (column hour), such
+    as hours whose lines were all rejected, which still get a run carrying the
+    totals forward.  The grid is every language against the sorted list of
+    hours, which is bounded by the span's length.
     """
-    hours = hourly.agg(F.array_sort(F.collect_set("hour")).alias("hours")).select("hours").scalar()
+    every = hourly.select("hour")
+    if hours is not None:
+        every = every.unionByName(hours.select("hour"))
+    hours = every.agg(F.array_sort(F.collect_set("hour")).alias("hours")).select("hours").scalar()
     grid = hourly.select("language").distinct().select(
         "language", F.explode(hours).alias("as_of_hour")
     )
@@ -80,16 +85,22 @@ def _published(ops: FileOps, stage: str) -> dict[int, str]:
 
 
 def backfill_language_reports(
-    spark: SparkSession, hourly: DataFrame, base: str, stage: str
+    spark: SparkSession,
+    hourly: DataFrame,
+    base: str,
+    stage: str,
+    hours: DataFrame | None = None,
 ) -> dict[int, str]:
     """Publish the language report once per hour in ascending order under
     ``base``; returns {as-of epoch seconds: folder holding that run now}.
 
-    ``stage`` must be the same folder when resuming a stopped backfill.
+    ``hours`` adds hours without accepted lines; ``stage`` must be the same
+    folder when resuming a stopped backfill.
     """
     ops = FileOps(spark, base)
     if not ops.exists(f"{stage}/_SUCCESS"):
-        stage_reports(as_of_totals(materialize_small(hourly)), stage)
+        hours = None if hours is None else materialize_small(hours)
+        stage_reports(as_of_totals(materialize_small(hourly), hours), stage)
     done = _published(ops, stage)
     staged = {int(n.split("=", 1)[1]) for n in ops.list_names(stage) if n.startswith("as_of=")}
     hours = sorted(staged | set(done))
@@ -159,7 +170,15 @@ BACKFILL_HOURLY_REPORTS_SQL = PARSED_FOLDER_LINES_SQL + """
 , hourly AS (
   SELECT hour, language, SUM(request_count) AS total FROM pageviews
   WHERE hour IS NOT NULL GROUP BY hour, language
-), hours AS (SELECT DISTINCT hour AS as_of_hour FROM hourly)
+), hours AS (
+  SELECT DISTINCT make_timestamptz(
+           CAST(substr(regexp_extract(file_path, '[^/]*$'), 12, 4) AS INT),
+           CAST(substr(regexp_extract(file_path, '[^/]*$'), 16, 2) AS INT),
+           CAST(substr(regexp_extract(file_path, '[^/]*$'), 18, 2) AS INT),
+           CAST(substr(regexp_extract(file_path, '[^/]*$'), 21, 2) AS INT), 0, 0.0, 'UTC') AS as_of_hour
+  FROM folder_lines
+  WHERE regexp_matches(regexp_extract(file_path, '[^/]*$'), '^pagecounts-[0-9]{8}-[0-9]{6}')
+)
 SELECT h.as_of_hour, t.language, CAST(SUM(t.total) AS BIGINT) AS total_requests
 FROM hours h JOIN hourly t ON t.hour <= h.as_of_hour
 GROUP BY h.as_of_hour, t.language

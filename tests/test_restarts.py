@@ -167,3 +167,15 @@ def test_restating_replaces_only_changed_hours(spark, scratch):
     for d in untouched:
         if not d.endswith(str(int(h[1].timestamp()))):
             assert sorted(os.listdir(os.path.join(path, d))) == stamp[d]
+
+
+def test_backfill_publishes_hours_with_only_rejected_lines(spark, scratch):
+    hours = [dt.datetime(2030, 3, 1, h, tzinfo=dt.timezone.utc) for h in range(3)]
+    hourly = spark.createDataFrame(
+        [(hours[0], "en", 1), (hours[2], "en", 4)], "hour timestamp, language string, total_requests bigint"
+    )
+    every = spark.createDataFrame([(h,) for h in hours], "hour timestamp")
+    base = os.path.join(scratch, "out")
+    folders = backfill.backfill_language_reports(spark, hourly, base, os.path.join(scratch, "stage"), every)
+    got = sorted((r.as_of_hour.hour, r.language, r.total_requests) for r in backfill.read_backfill(spark, folders).collect())
+    assert got == [(0, "en", 1), (1, "en", 1), (2, "en", 5)]
