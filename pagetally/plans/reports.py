@@ -9,10 +9,11 @@ bytes of the language (Spark's string order), then by project ordinal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.functions.projects import project_ordinal
+from pagetally.operators.ordering import with_global_position
 from pagetally.operators.parse import PARSED_FOLDER_LINES_SQL as _PARSED
 
 LANGUAGE_REPORT = "lang_page_count"
@@ -50,14 +51,8 @@ def report_key(report: str) -> Column:
 
 
 def with_position(totals: DataFrame, report: str) -> DataFrame:
-    """Add ``position`` (1-based) in report order.
-
-    The totals hold one row per key, so their size is bounded by the number of
-    languages and projects, not by the input; one ordered window over them is
-    cheap.
-    """
-    window = Window.orderBy(*report_order(report))
-    return totals.withColumn("position", F.row_number().over(window))
+    """Add ``position`` (1-based) in report order, numbered across tasks."""
+    return with_global_position(totals, report_order(report))
 
 
 def sorted_languages(language_totals: DataFrame) -> DataFrame:

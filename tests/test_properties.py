@@ -60,3 +60,14 @@ def test_partition_count_does_not_change_totals(spark, lines, parts):
         map(tuple, totals.requests_by_language_project(accepted(classify(base.repartition(parts)))).collect())
     )
     assert one == many
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet="abcé.", max_size=4), max_size=60, unique=True), st.integers(1, 6))
+def test_global_position_matches_a_sort(spark, keys, parts):
+    from pagetally.operators.ordering import with_global_position
+
+    df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(parts)
+    got = sorted((r.position, r.k) for r in with_global_position(df, [F.col("k")]).collect())
+    want = list(enumerate(sorted(keys, key=lambda k: k.encode("utf-8")), start=1))
+    assert got == want
