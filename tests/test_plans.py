@@ -15,10 +15,8 @@ def test_totals_stay_in_the_jvm_with_partial_sums(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan()
     text = plan.toString()
     assert "Python" not in text and "ArrowEval" not in text
-    optimized = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "try_sum" in optimized
     physical = df._jdf.queryExecution().sparkPlan().toString()
-    assert "partial_try_sum" in physical
+    assert "partial_sum" in physical
     assert "partial_min" in physical
 
 
