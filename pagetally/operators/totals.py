@@ -113,13 +113,13 @@ def requests_grouping_sets(views: DataFrame) -> DataFrame:
     keyed = levels.filter(F.col("_gid") < 3).select(
         level_name.alias("grouping_level"), "language", "project", "total_requests"
     )
-    overall = pairs.agg(F.coalesce(F.try_sum("total_requests"), F.lit(0)).alias("_t")).select(
+    overall = pairs.agg(
+        F.coalesce(checked_sum("total_requests"), F.lit(0)).cast("bigint").alias("total_requests")
+    ).select(
         F.lit("all").alias("grouping_level"),
         F.lit(None).cast("string").alias("language"),
         F.lit(None).cast("string").alias("project"),
-        F.when(
-            F.col("_t").isNull(), F.raise_error(F.lit("64-bit overflow while summing totals"))
-        ).otherwise(F.col("_t")).cast("bigint").alias("total_requests"),
+        "total_requests",
     )
     return keyed.unionByName(overall)
 
@@ -140,7 +140,8 @@ def zero_and_negative_counts(views: DataFrame) -> DataFrame:
         count_where(F.col("request_count") == 0).alias("zero_lines"),
         count_where(F.col("request_count") < 0).alias("negative_lines"),
         F.coalesce(
-            F.sum(F.when(F.col("request_count") < 0, F.col("request_count"))), F.lit(0)
+            checked_sum(F.when(F.col("request_count") < 0, F.col("request_count")), "negative_sum"),
+            F.lit(0),
         ).cast("bigint").alias("negative_sum"),
     )
 
