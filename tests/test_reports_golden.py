@@ -9,7 +9,8 @@ import pytest
 from pagetally.plans import jobs
 from pagetally.plans.reports import LANGUAGE_PROJECT_REPORT, LANGUAGE_REPORT
 
-# Eight accepted lines, then two refused ones (unknown project, bad size).
+# Lines made up for the test: eight accepted, then two refused ones
+# (unknown project, bad size).
 LINES = [
     "en Main_Page 10 1000",
     "en Main_Page 5 500",

@@ -1,4 +1,7 @@
-"""Reading dump files: codecs by last suffix, line endings, bad bytes, hidden files."""
+"""Reading dump files: codecs by last suffix, line endings, bad bytes, hidden files.
+
+Every file here is made up for the test, including the deliberately invalid bytes.
+"""
 
 import gzip
 import os
