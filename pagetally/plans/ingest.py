@@ -34,7 +34,13 @@ REJECTS_TABLE = "rejects"
 
 def ingest_with_rejects(landed: DataFrame, root: str) -> tuple[str, str]:
     """Write ``<root>/table=pageviews`` (partitioned by hour) and
-    ``<root>/table=rejects`` in one pass; returns both folders."""
+    ``<root>/table=rejects`` in one pass; returns both folders.
+
+    Both tables are written by one job as one dataset partitioned by table and
+    hour, so they share a schema: page views leave value, reason and message
+    NULL, rejects leave the typed columns NULL.  ``read_ingested`` returns each
+    with its own columns.
+    """
     rows = classify(visible_landed(landed)).withColumn(
         "rejected_value", F.when(F.col("reason").isNotNull(), F.col("value"))
     )
