@@ -151,7 +151,7 @@ def read_backfill(spark: SparkSession, folders: dict[int, str]) -> DataFrame:
         "folder string, as_of bigint",
     )
     parent = F.substring_index(F.col("_metadata.file_path"), "/", -2)
-    lines = spark.read.text(list(folders.values())).select(
+    lines = spark.read.option("lineSep", "\n").text(list(folders.values())).select(
         F.substring_index(parent, "/", 1).alias("folder"), "value"
     )
     # One row per published hour: bounded by the span, safe to broadcast.

@@ -212,8 +212,12 @@ def run_all_reports(
 
 
 def read_published(spark: SparkSession, folder: str, report: str) -> DataFrame:
-    """Lines of one published report folder: report, report_key, total_requests."""
-    lines = spark.read.text(folder)
+    """Lines of one published report folder: report, report_key, total_requests.
+
+    Report files end each line with LF only, so only LF splits lines here (a key
+    may hold a carriage return).
+    """
+    lines = spark.read.option("lineSep", "\n").text(folder)
     key, total = split_report_line(F.col("value"))
     return lines.select(
         F.lit(report).alias("report"), key.alias("report_key"), total.alias("total_requests")

@@ -153,3 +153,17 @@ def test_empty_input_publishes_an_empty_report(spark, scratch):
     open(os.path.join(folder, "pagecounts-20130101-000000"), "w").close()
     runs = jobs.run_all_reports(spark, folder + "/*", os.path.join(scratch, "output"))
     assert [part_files(r.path) for r in runs] == [[], []]
+
+
+def test_keys_with_a_carriage_return_read_back_whole(spark, scratch):
+    # A made-up landed line whose language holds a carriage return inside it;
+    # only the landed table can carry one (a dump file would end the line there).
+    landed = spark.createDataFrame(
+        [(1, "/in/pagecounts-20130101-000000", 0, "e\rn A 1 2", None)],
+        "delivery_id bigint, file_path string, byte_offset bigint, value string, received_at timestamp",
+    )
+    _, runs = jobs.run_reports(
+        spark, jobs.classified_landed(landed), os.path.join(scratch, "output"), [LANGUAGE_REPORT]
+    )
+    got = [(r.report_key, r.total_requests) for r in jobs.read_published(spark, runs[0].path, LANGUAGE_REPORT).collect()]
+    assert got == [("e\rn", 1)]
