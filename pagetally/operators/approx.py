@@ -49,8 +49,9 @@ def approx_top_pages(views: DataFrame, share: float = HEAVY_HITTER_SHARE) -> Dat
     totals = views.groupBy("language", "project", "page_title").agg(
         checked_sum("request_count").alias("estimated_requests")
     )
-    grand = totals.agg(F.sum("estimated_requests").alias("t")).select("t").scalar()
-    return totals.filter(F.col("estimated_requests") >= F.lit(share) * grand)
+    # The grand total may exceed 64 bits even when every page total fits.
+    grand = totals.agg(F.sum(F.col("estimated_requests").cast("decimal(38,0)")).alias("t")).select("t").scalar()
+    return totals.filter(F.col("estimated_requests").cast("double") >= F.lit(share) * grand.cast("double"))
 
 
 def approx_request_quantiles_by_project(
