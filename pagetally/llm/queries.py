@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetally.llm.language import predicted_languages
+from pagetally.llm.mixing import mix_plan, taken_words
 from pagetally.llm.packing import pack_documents
 from pagetally.llm.quality import quality_scores
 from pagetally.llm.tokens import token_counts
+from pagetally.llm.topk import top_k
+from pagetally.llm.vectordup import similar_vectors
 from pagetally.llm.vocabulary import vocabulary_path
 from pagetally.sources.tables import read_table
 
@@ -33,3 +37,18 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 1,024 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), vocabulary_path())
+
+
+def mixed_document_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from every document."""
+    return taken_words(mix_plan(read_table(spark, tables_dir, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors of highest inner product with every hundredth vector."""
+    return top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each vector belongs to, and its number of links."""
+    return similar_vectors(read_table(spark, tables_dir, "embeddings"))
