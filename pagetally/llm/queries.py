@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pagetally.llm.language import predicted_languages
 from pagetally.llm.mixing import mix_plan, taken_words
+from pagetally.llm.neardup import similar_documents
 from pagetally.llm.packing import pack_documents
 from pagetally.llm.quality import quality_scores
+from pagetally.llm.scoring import text_scores
 from pagetally.llm.tokens import token_counts
 from pagetally.llm.topk import top_k
 from pagetally.llm.vectordup import similar_vectors
@@ -16,6 +18,11 @@ from pagetally.llm.vocabulary import vocabulary_path
 from pagetally.sources.tables import read_table
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and which one to keep."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     found = predicted_languages(read_table(spark, tables_dir, "documents"))
@@ -27,6 +34,11 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts(read_table(spark, tables_dir, "documents"), vocabulary_path(), limit=1024)
 
 
+def document_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of every document under a language model of six sevenths of them."""
+    return text_scores(read_table(spark, tables_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, learned from four fifths of the labelled ones."""
     return quality_scores(
