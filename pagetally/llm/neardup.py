@@ -7,9 +7,9 @@ same way.  Small nodes are compared exhaustively, and independent trees bring th
 near 1.  Every link is confirmed on the full sets.
 
 Only classes are wanted, not all pairs.  So equal sets are joined first.  Then each node's
-documents are compared with one of their own, and those found similar count as one class;
-after that only documents of different classes are compared.  A group of copies thus costs
-work in proportion to its size.
+documents are compared with one of their own (in large nodes with several), and those found
+similar count as one class; after that only documents of different classes are compared.  A
+group of copies thus costs work in proportion to its size.
 """
 
 from __future__ import annotations
@@ -39,33 +39,33 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def sketch_udf(width: int):
+def sketch_udf(width: int, trees: int):
     """A column function of a text: the size of its set, a 128-bit key equal for equal sets,
-    and its signature, in full and with one byte for each position."""
+    its nodes below the roots of all trees and one byte for each position of its signature."""
 
     def sketches(texts: pa.Array) -> pa.Array:
-        sizes, first, second, full, brief = [], [], [], [], []
+        sizes, first, second, signatures = [], [], [], []
         for own in shingle_sets(texts, width):
             spread = mixed(own)
             lowest = signature(own)
             sizes.append(len(own))
             first.append(int(spread.sum(dtype=np.uint64).astype(np.int64)))
             second.append(int(np.bitwise_xor.reduce(mixed(spread + np.uint64(1))).astype(np.int64)))
-            full.append(lowest.tobytes())
-            brief.append(lowest.astype(np.uint8).tobytes())
+            signatures.append(lowest)
+        full = np.array(signatures, np.uint32).reshape(-1, POSITIONS)
         return pa.StructArray.from_arrays(
             [
                 pa.array(sizes, pa.int64()),
                 pa.array(first, pa.int64()),
                 pa.array(second, pa.int64()),
-                pa.array(full, pa.binary()),
-                pa.array(brief, pa.binary()),
+                first_nodes(full, trees),
+                pa.array([x.tobytes() for x in full.astype(np.uint8)], pa.binary()),
             ],
-            names=["n_shingles", "key_1", "key_2", "signature", "brief"],
+            names=["n_shingles", "key_1", "key_2", "nodes", "brief"],
         )
 
     return F.arrow_udf(
-        sketches, "n_shingles long, key_1 long, key_2 long, signature binary, brief binary"
+        sketches, "n_shingles long, key_1 long, key_2 long, nodes array<long>, brief binary"
     )
 
 
@@ -87,18 +87,21 @@ def branches(nodes: np.ndarray, signatures: np.ndarray, second: float) -> pa.Arr
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
-def first_nodes(trees: int):
-    """A column function of a signature: the nodes below the roots of all trees, two in each."""
+def first_nodes(signatures: np.ndarray, trees: int) -> pa.Array:
+    """The nodes below the roots of all trees that each row goes to, two in each."""
+    roots = [np.full(len(signatures), t * 1000, np.uint64) for t in range(1, trees + 1)]
+    below = [np.asarray(branches(x, signatures, 1.0).values).reshape(-1, 2) for x in roots]
+    ends = np.arange(len(signatures) + 1) * 2 * trees
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(below, axis=1).ravel()))
 
-    def nodes(column: pa.Array) -> pa.Array:
-        signatures = _rows(column, np.uint32)
-        roots = [np.full(len(column), t * 1000, np.uint64) for t in range(1, trees + 1)]
-        below = [np.asarray(branches(x, signatures, 1.0).values).reshape(-1, 2) for x in roots]
-        flat = np.concatenate(below, axis=1)
-        ends = np.arange(len(column) + 1) * flat.shape[1]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.ravel()))
 
-    return F.arrow_udf(nodes, "array<long>")
+def signature_udf(width: int):
+    """A column function of a text: its signature in full."""
+
+    def signatures(texts: pa.Array) -> pa.Array:
+        return pa.array([signature(x).tobytes() for x in shingle_sets(texts, width)], pa.binary())
+
+    return F.arrow_udf(signatures, "binary")
 
 
 def child_nodes(least: float):
@@ -131,7 +134,13 @@ def _likely(percent: int):
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
+    """The pairs (a, b) whose full shingle sets reach the similarity.
+
+    Texts that no pair names are left out first, so that they are shuffled once at most.
+    """
+    pairs = stored(pairs, "pairs")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = stored(texts.select("doc_id", "text").join(named, "doc_id", "left_semi"), "paired-texts")
 
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
@@ -165,23 +174,31 @@ def similar_documents(
     compared all the same.
     """
     sketched = stored(
-        docs.select("doc_id", sketch_udf(width)("text").alias("sketch")).select("doc_id", "sketch.*"),
+        docs.select("doc_id", sketch_udf(width, trees)("text").alias("sketch")).select("doc_id", "sketch.*"),
         "sketches",
     )
     keys = ["key_1", "key_2", "n_shingles"]
     sets = stored(
         sketched.where("n_shingles > 0 and doc_id is not null")
         .groupBy(*keys)
-        .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("brief").alias("brief")),
+        .agg(F.min("doc_id").alias("doc_id"), F.first("nodes").alias("nodes"), F.first("brief").alias("brief")),
         "distinct-sets",
     )
     brief = sets.select("doc_id", "n_shingles", "brief")
-    level = stored(sets.select("doc_id", F.explode(first_nodes(trees)("signature")).alias("node")), "nodes")
-
-    shared = level.groupBy("node").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    level = sets.select("doc_id", F.explode("nodes").alias("node"))
+
+    pivots = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(8)]
+    shared = (
+        level.groupBy("node")
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.array(*pivots).alias("more"))
+        .where("n > 1")
+        .select("node", F.explode(F.when(F.col("n") > small, F.array_distinct("more")).otherwise(F.array("first"))).alias("b"))
+    )
     met = stored(level.join(shared, "node").select(F.col("doc_id").alias("a"), "b").distinct(), "met")
     texts = stored(
-        docs.select("doc_id", "text").join(met.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi"),
+        docs.select("doc_id", "text")
+        .join(met.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        .withColumn("signature", signature_udf(width)("text")),
         "texts-to-compare",
     )
     stars = (
@@ -221,7 +238,7 @@ def similar_documents(
         if at == depth or large.isEmpty():
             break
         level = stored(
-            large.join(sets.select("doc_id", "signature"), "doc_id").select(
+            large.join(texts.select("doc_id", "signature"), "doc_id").select(
                 "doc_id", "class", F.explode(child_nodes(percent / 100)("node", "signature")).alias("node")
             ),
             "nodes",
