@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pagetally.llm.sampling import hash_part
 from pagetally.llm.storage import stored
-from pagetally.llm.words import LOWER, mixed, text_bytes, word_edges, word_hashes
+from pagetally.llm.words import LOWER, mixed, portions, text_bytes, word_edges, word_hashes
 
 ENDINGS = 128
 CLASSES = SLOTS = 16
@@ -53,8 +53,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """(code, count) of every distinct token in docs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, counts = np.unique(token_codes(batch.column(0))[0], return_counts=True)
+        for texts in (x for batch in batches for x in portions(batch.column(0))):
+            codes, counts = np.unique(token_codes(texts)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "count"])
 
     counted = docs.select("text").mapInArrow(count, "code long, count long")
@@ -190,9 +190,8 @@ def trained(docs: DataFrame, words, rounds: int = 2, parts: int = 32) -> Weights
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, seen = Weights(*(x.copy() for x in shared.value)), 0
             known = words.value
-            for batch in batches:
-                texts = batch["text"]
-                codes, ranges = token_codes(pa.array(texts, pa.string()))
+            for texts in (x for b in batches for x in portions(pa.array(b["text"], pa.string()))):
+                codes, ranges = token_codes(texts)
                 slots = known.slots(codes)
                 train_on(own, known.weights, features(codes, slots, ranges), slots, 0.5 / (turn + 1))
                 seen += len(codes)
@@ -250,7 +249,10 @@ def text_scores(
     sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(trained_share)) == 0)
     weights = context.broadcast(trained(sample, words))
 
-    def score(texts: pa.Array) -> pa.Array:
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([score(x) for x in portions(texts)] or [score(texts)])
+
+    def score(texts):
         known = words.value
         codes, ranges = token_codes(texts)
         slots = known.slots(codes)
@@ -279,7 +281,7 @@ def text_scores(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             (hash_part("doc_id", parts) == part).alias("held_out"),
-            F.arrow_udf(score, fields)("text").alias("found"),
+            F.arrow_udf(scores, fields)("text").alias("found"),
         ).select("row", "doc_id", "held_out", "found.*"),
         "text-scores",
     )

@@ -52,6 +52,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return every[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def portions(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
+    """The texts in runs of about `size` bytes, or of one longer text, to bound a step's memory."""
+    bounds = text_bytes(texts)[1]
+    low = 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + size, "right")) - 1)
+        yield texts.slice(low, high - low)
+        low = high
+
+
 def word_edges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word, and each text's range in that list of words."""
     inside = ~SPACE[data]
