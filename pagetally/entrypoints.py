@@ -23,6 +23,7 @@ from pagetally.operators import profiles as profile_ops
 from pagetally.operators import timeseries as series_ops
 from pagetally.operators import titles as title_ops
 from pagetally.operators import totals as totals_ops
+from pagetally.plans.files import FileOps
 from pagetally.plans import backfill as backfill_plan
 from pagetally.plans import ingest as ingest_plan
 from pagetally.plans import jobs as jobs_plan
@@ -596,9 +597,17 @@ def forecast_next_day_requests(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _stream_tally(spark: SparkSession, tables_dir: str, tally, label: str) -> DataFrame:
     """Run a streaming tally over the landed lines, then restart it from its
-    checkpoint (which finds nothing new) and return the totals."""
+    checkpoint (which finds nothing new) and return the totals.
+
+    The table may be one file or a folder of part files.  A batch takes up to
+    1,000 files, so that the earliest copy of a line wins whatever their order.
+    """
     work = new_work_dir(spark, label)
-    stream = stream_jobs.landed_stream(spark, tables_dir, f"{tables.LANDED_LINES}.parquet")
+    table = tables.table_path(tables_dir, tables.LANDED_LINES)
+    if FileOps(spark, table).is_folder(table):
+        stream = stream_jobs.landed_stream(spark, table, "*.parquet", files_per_batch=1000)
+    else:
+        stream = stream_jobs.landed_stream(spark, tables_dir, f"{tables.LANDED_LINES}.parquet")
     for _ in range(2):
         query = stream_tally.start(spark, stream, f"{work}/state", f"{work}/checkpoint", tally)
         query.awaitTermination()

@@ -23,6 +23,9 @@ class FileOps:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path(path)))
 
+    def is_folder(self, path: str) -> bool:
+        return self.exists(path) and bool(self._fs.getFileStatus(self._path(path)).isDirectory())
+
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._path(src), self._path(dst)))
 

@@ -35,6 +35,14 @@ def staging_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/_staging-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _renamed(ops: FileOps, source: str, target: str) -> tuple[bool, Exception | None]:
+    """Whether the folder now lies at target, and what the file system threw if it did."""
+    try:
+        return ops.rename(source, target), None
+    except Exception as error:
+        return ops.exists(target) and not ops.exists(source), error
+
+
 def promote(
     spark: SparkSession,
     staged: str,
@@ -54,12 +62,20 @@ def promote(
         while ops.exists(f"{target}{millis}"):
             millis += 1
         archive = f"{target}{millis}"
-        if not ops.rename(target, archive):
-            raise PublishError(f"could not archive {target} as {archive}")
-    if not ops.rename(staged, target):
-        if archive is not None and not ops.exists(target):
-            ops.rename(archive, target)
-        raise PublishError(f"could not promote {staged} to {target}; previous report restored")
+        moved, cause = _renamed(ops, target, archive)
+        if not moved:
+            raise PublishError(f"could not archive {target} as {archive}") from cause
+    moved, cause = _renamed(ops, staged, target)
+    if not moved:
+        message = f"could not promote {staged} to {target}"
+        if archive is not None:
+            restored, _ = _renamed(ops, archive, target)
+            message += (
+                "; previous report restored"
+                if restored
+                else f"; the previous report could not be restored and is kept as {archive}"
+            )
+        raise PublishError(message) from cause
     return archive
 
 

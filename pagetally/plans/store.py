@@ -11,6 +11,7 @@ version current.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,16 +40,18 @@ def current_totals(spark: SparkSession, store: str) -> DataFrame:
     markers = _markers(spark, store)
     if not markers:
         return spark.createDataFrame([], "language string, total_requests bigint, source string")
-    return spark.read.parquet(f"{store}/{_VERSIONS}/v={markers[-1]['version']:08d}")
+    return spark.read.parquet(f"{store}/{_VERSIONS}/{markers[-1]['folder']}")
 
 
 def _commit(spark: SparkSession, store: str, totals: DataFrame, batch: str) -> None:
     ops = FileOps(spark, store)
     version = len(_markers(spark, store)) + 1
-    totals.write.parquet(f"{store}/{_VERSIONS}/v={version:08d}")
+    # Each attempt writes a folder of its own, so what a stopped one left is never in the way.
+    folder = f"v={version:08d}-{uuid.uuid4().hex[:12]}"
+    totals.write.parquet(f"{store}/{_VERSIONS}/{folder}")
     ops.mkdirs(f"{store}/{_MARKERS}")
     ops.write_text(
-        f"{store}/{_MARKERS}/{version:08d}.json", json.dumps({"version": version, "batch": batch})
+        f"{store}/{_MARKERS}/{version:08d}.json", json.dumps({"version": version, "folder": folder, "batch": batch}),
     )
 
 
