@@ -45,11 +45,12 @@ def ingest_with_rejects(landed: DataFrame, root: str) -> tuple[str, str]:
         "rejected_value", F.when(F.col("reason").isNotNull(), F.col("value"))
     )
     kept = earliest_copies(rows, [*PAGEVIEW_COLUMNS, "reason", "rejected_value"])
-    kept = with_hour(kept)
+    # Folders are named by epoch seconds: local times repeat when clocks go back.
+    kept = with_hour(kept).withColumn("hour_key", F.unix_seconds("hour"))
     accepted = F.col("reason").isNull()
     out = kept.select(
         F.when(accepted, F.lit(PAGEVIEWS_TABLE)).otherwise(F.lit(REJECTS_TABLE)).alias("table"),
-        "hour",
+        "hour_key",
         "file_path",
         "byte_offset",
         *[F.when(accepted, F.col(c)).alias(c) for c in PAGEVIEW_COLUMNS],
@@ -59,13 +60,13 @@ def ingest_with_rejects(landed: DataFrame, root: str) -> tuple[str, str]:
     )
     # Rebalance on the partition columns: AQE merges small hours and splits a
     # hot one, so each hour folder gets a few well-sized files.
-    out.hint("rebalance", "table", "hour").write.partitionBy("table", "hour").parquet(root)
+    out.hint("rebalance", "table", "hour_key").write.partitionBy("table", "hour_key").parquet(root)
     return f"{root}/table={PAGEVIEWS_TABLE}", f"{root}/table={REJECTS_TABLE}"
 
 
 def read_ingested(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(page views, rejects) as written by ``ingest_with_rejects``."""
-    data = spark.read.parquet(root)
+    data = spark.read.parquet(root).withColumn("hour", F.timestamp_seconds(F.col("hour_key").cast("bigint")))
     pageviews = data.filter(F.col("table") == PAGEVIEWS_TABLE).select(
         "file_path", "byte_offset", "hour", *PAGEVIEW_COLUMNS
     )

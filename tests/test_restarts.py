@@ -179,3 +179,22 @@ def test_backfill_publishes_hours_with_only_rejected_lines(spark, scratch):
     folders = backfill.backfill_language_reports(spark, hourly, base, os.path.join(scratch, "stage"), every)
     got = sorted((r.as_of_hour.hour, r.language, r.total_requests) for r in backfill.read_backfill(spark, folders).collect())
     assert got == [(0, "en", 1), (1, "en", 1), (2, "en", 5)]
+
+
+def test_ingested_hours_do_not_depend_on_the_time_zone(spark, scratch):
+    # Made-up files for the two UTC hours that are both 01:00 in New York.
+    files = [f"/wikidata/pageviews/pagecounts-20301103-{h}0000.gz" for h in ("05", "06")]
+    rows = [(1, path, 0, "en Page 1 2") for path in files]
+    landed = spark.createDataFrame(
+        rows, "delivery_id long, file_path string, byte_offset long, value string"
+    ).withColumn("received_at", F.current_timestamp())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        root = os.path.join(scratch, "ingest")
+        ingest.ingest_with_rejects(landed, root)
+        pageviews, _ = ingest.read_ingested(spark, root)
+        hours = pageviews.select("file_path", (F.unix_seconds("hour") / 3600 % 24).cast("int")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert dict(map(tuple, hours)) == dict(zip(files, (5, 6), strict=True))
