@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         runs = [jobs.run_report(spark, args.report, args.input, args.output_base)]
     for run in runs:
-        print(f"{run.report}: published {run.path}; archived previous as {run.archive}")
+        print(f"{run.report}: published {run.path}; archived previous as {run.archive}; refused lines in {run.snapshot}")
 
 
 if __name__ == "__main__":

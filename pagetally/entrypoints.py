@@ -8,6 +8,8 @@ folder inside the session's checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,14 +104,8 @@ def merge_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     views = _views(spark, tables_dir, ["language", "project", "request_count"])
     hour = hour_of_path(F.col("file_path"))
     first = hour < utc_instant(*WEEK2_START)
-    early = views.filter(F.coalesce(first, F.lit(False)))
-    rest = views.filter(~F.coalesce(first, F.lit(False)))
-    return totals_ops.merged_levels(
-        [
-            totals_ops.requests_by_language_project(early),
-            totals_ops.requests_by_language_project(rest),
-        ]
-    )
+    batches = views.withColumn("batch", F.coalesce(first, F.lit(False)))
+    return totals_ops.merged_levels([totals_ops.requests_by_language_project(batches, ["batch"])])
 
 
 def distinct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,6 +465,24 @@ def publish_with_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def report_rejects_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish both reports for the first week, then for everything; list the lines that each
+    run refused, found through its reports."""
+    base = _report_base(spark, "report-rejects")
+    classified = jobs_plan.classified_landed(_landed(spark, tables_dir))
+    first_week = hour_of_path(F.col("file_path")) < utc_instant(*WEEK2_START)
+    jobs_plan.run_reports(spark, classified.filter(F.coalesce(first_week, F.lit(False))), base)
+    _, runs = jobs_plan.run_reports(spark, classified, base)
+    rejects = [
+        jobs_plan.report_rejects(spark, folder).select(
+            F.lit(published.report).alias("report"), F.lit(run).alias("run"), "*"
+        )
+        for published in runs
+        for run, folder in (("current", published.path), ("archived", published.archive))
+    ]
+    return reduce(DataFrame.unionByName, rejects)
+
+
 def sharded_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the language report as at most four sorted files and list their lines."""
     folder = new_work_dir(spark, "sharded-report")

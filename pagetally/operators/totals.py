@@ -31,9 +31,9 @@ def requests_by_language(views: DataFrame) -> DataFrame:
     return totals_by(views, LANGUAGE_KEYS)
 
 
-def requests_by_language_project(views: DataFrame) -> DataFrame:
-    """language, project, total_requests: only pairs that occur."""
-    return totals_by(views, LANGUAGE_PROJECT_KEYS)
+def requests_by_language_project(views: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
+    """language, project, total_requests: only pairs that occur, for each value of ``batch``."""
+    return totals_by(views, [*batch, *LANGUAGE_PROJECT_KEYS])
 
 
 def merge_totals(partials: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

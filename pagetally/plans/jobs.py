@@ -12,6 +12,7 @@ file position are removed, earliest first) or dump files read from a glob.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ from pagetally.operators.folder import earliest_copies, visible_landed
 from pagetally.operators.parse import PARSED_FOLDER_LINES_SQL as _PARSED
 from pagetally.operators.parse import classify
 from pagetally.operators.totals import merge_totals, requests_by_language_project
+from pagetally.plans.files import FileOps
 from pagetally.plans.publish import DEFAULT_OUTPUT_BASE, publish
 from pagetally.plans.reports import (
     LANGUAGE_PROJECT_REPORT,
@@ -102,6 +104,11 @@ def write_snapshot(classified: DataFrame, path: str) -> None:
     totals.unionByName(rejects).write.partitionBy("part").parquet(path)
 
 
+# Where runs keep their snapshots under the output base, and the file that names a report's own.
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_LINK = "_snapshot"
+
+
 @dataclass
 class Snapshot:
     path: str
@@ -130,6 +137,7 @@ class ReportRun:
     report: str
     path: str
     archive: str | None
+    snapshot: str
 
 
 def publish_reports(
@@ -138,20 +146,29 @@ def publish_reports(
     output_base: str = DEFAULT_OUTPUT_BASE,
     reports: Sequence[str] = REPORTS,
 ) -> list[ReportRun]:
-    """Publish ``reports`` in order from one snapshot; the first failure raises."""
+    """Publish ``reports`` in order from one snapshot; the first failure raises.
+
+    Each report folder names its snapshot's folder in a hidden file, which moves along when
+    the report is archived.
+    """
     runs = []
     for report in reports:
-        totals = snapshot.totals(report)
-        archive = publish(
-            spark,
-            output_base,
-            report,
-            lambda staged, t=totals, r=report: write_report_files(t, r, staged),
-        )
-        runs.append(ReportRun(report, f"{output_base.rstrip('/')}/{report}", archive))
+
+        def write(staged: str, report: str = report) -> None:
+            write_report_files(snapshot.totals(report), report, staged)
+            FileOps(spark, staged).write_text(f"{staged}/{SNAPSHOT_LINK}", posixpath.basename(snapshot.path))
+
+        archive = publish(spark, output_base, report, write)
+        runs.append(ReportRun(report, f"{output_base.rstrip('/')}/{report}", archive, snapshot.path))
     return runs
 
 
+def report_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines refused by the run that published ``folder``, a current or archived report."""
+    name = FileOps(spark, folder).read_text(f"{folder}/{SNAPSHOT_LINK}")
+    return read_snapshot(spark, f"{posixpath.dirname(folder.rstrip('/'))}/{SNAPSHOTS}/{name}").rejects
+
+
 def run_reports(
     spark: SparkSession,
     classified: DataFrame,
@@ -163,7 +180,7 @@ def run_reports(
     The snapshot lives in a hidden folder under ``output_base`` so that it
     survives the run for inspection of the rejects.
     """
-    path = f"{output_base.rstrip('/')}/_snapshots/{uuid.uuid4().hex[:12]}"
+    path = f"{output_base.rstrip('/')}/{SNAPSHOTS}/{uuid.uuid4().hex[:12]}"
     write_snapshot(classified, path)
     snapshot = read_snapshot(spark, path)
     return snapshot, publish_reports(spark, snapshot, output_base, reports)
@@ -245,6 +262,14 @@ SELECT 'lang_project_page_count',
 FROM pageviews GROUP BY language, project
 """
 
+REPORT_REJECTS_BY_RUN_SQL = _PARSED + """
+SELECT report, run, file_path, byte_offset, value, reason, 'Can''t parse data: ' || value AS message
+FROM classified, (VALUES ('lang_page_count'), ('lang_project_page_count')) reports(report),
+     (VALUES ('current'), ('archived')) runs(run)
+WHERE reason IS NOT NULL
+  AND (run = 'current' OR """ + _FILE_HOUR_SQL + """ < TIMESTAMPTZ '2030-03-08 00:00:00+00')
+"""
+
 PUBLISH_WITH_ARCHIVE_SQL = _PARSED + """
 SELECT 'current' AS run, language, CAST(SUM(request_count) AS BIGINT) AS total_requests
 FROM pageviews GROUP BY language
