@@ -11,52 +11,41 @@ Unicode normalization.
 
 from __future__ import annotations
 
-import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagetally.functions.sums import checked_sum
 from pagetally.operators.parse import PARSED_FOLDER_LINES_SQL
 
-_ESCAPES_ONLY = re.compile(r"(?:[^%]|%[0-9A-Fa-f]{2})*", re.S)
-_ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})")
-
-
-def percent_decode(title: str) -> str:
-    """Decode %XY escapes to bytes and read the result as UTF-8.
+def percent_decoded(title: str) -> Column:
+    """The column with %XY escapes decoded to bytes and the result read as UTF-8.
 
     The title is kept verbatim when a % is not followed by two hex digits or
     when the decoded bytes are not valid UTF-8.  ``+`` and ``_`` stay as they are.
     """
-    if title is None or not _ESCAPES_ONLY.fullmatch(title):
-        return title
-    raw = _ESCAPE.sub(lambda m: bytes([int(m.group(1), 16)]), title.encode("utf-8", "surrogatepass"))
-    try:
-        return raw.decode("utf-8")
-    except UnicodeDecodeError:
-        return title
+    whole = ~F.col(title).rlike("%(?![0-9A-Fa-f]{2})")
+    digits = F.transform(
+        F.split(title, "%"),
+        lambda part, i: F.when(i == 0, F.hex(part)).otherwise(
+            F.concat(F.substring(part, 1, 2), F.hex(F.substring(part, 3, 2**31 - 1)))
+        ),
+    )
+    decoded = F.when(whole, F.try_validate_utf8(F.unhex(F.array_join(digits, "")).cast("string")))
+    return F.coalesce(decoded, F.col(title))
 
 
 def nfc(title: str) -> str:
     return None if title is None else unicodedata.normalize("NFC", title)
 
 
-def _decode_batch(titles: pd.Series) -> pd.Series:
-    return titles.map(percent_decode)
-
-
 def _nfc_batch(titles: pd.Series) -> pd.Series:
     return titles.map(nfc)
 
 
-def _decode_titles(col: str):
-    return F.pandas_udf(_decode_batch, T.StringType())(col)
-
-
 def _nfc_titles(col: str):
     return F.pandas_udf(_nfc_batch, T.StringType())(col)
 
@@ -71,7 +60,7 @@ def decoded_title_totals(views: DataFrame) -> DataFrame:
     """Totals per (language, project, decoded_title) and how many raw titles merged."""
     pages = _per_raw_title(views)
     has_escape = F.col("page_title").contains("%")
-    decoded = pages.filter(has_escape).withColumn("decoded_title", _decode_titles("page_title"))
+    decoded = pages.filter(has_escape).withColumn("decoded_title", percent_decoded("page_title"))
     plain = pages.filter(~has_escape).withColumn("decoded_title", F.col("page_title"))
     both = decoded.unionByName(plain)
     return both.groupBy("language", "project", "decoded_title").agg(

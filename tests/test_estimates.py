@@ -2,13 +2,27 @@
 
 import math
 import os
+import re
+from datetime import datetime, timedelta, timezone
+from urllib.parse import unquote_to_bytes
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pagetally import entrypoints as jobs
-from pagetally.operators.titles import nfc, percent_decode
+from pagetally.operators.profiles import forecast_next_day
+from pagetally.operators.titles import nfc, percent_decoded
+
+
+def percent_decode(title):
+    """Plain decoding of one title, to compare the column function with."""
+    if re.search("%(?![0-9A-Fa-f]{2})", title):
+        return title
+    try:
+        return unquote_to_bytes(title).decode()
+    except UnicodeDecodeError:
+        return title
 
 
 @pytest.fixture(scope="module")
@@ -50,14 +64,25 @@ def test_sample_is_reproducible_and_within_bound(spark, tables):
         assert abs(sampled.get(r.language, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 2
 
 
-def test_percent_decoding_rules():
-    assert percent_decode("Caf%C3%A9") == "Café"
-    assert percent_decode("caf%c3%a9_x+y") == "café_x+y"
-    assert percent_decode("100%") == "100%"
-    assert percent_decode("%zz") == "%zz"
-    assert percent_decode("%FF%FE") == "%FF%FE"
-    assert percent_decode("%ED%A0%80") == "%ED%A0%80"
-    assert nfc("Café") == "Café"
+def test_percent_decoding_rules(spark):
+    wanted = {
+        "Caf%C3%A9": "Café",
+        "caf%c3%a9_x+y": "café_x+y",
+        "é%41": "éA",
+        "%%41": "%%41",
+        "100%": "100%",
+        "%zz": "%zz",
+        "%FF%FE": "%FF%FE",
+        "%ED%A0%80": "%ED%A0%80",
+        "%C0%AF": "%C0%AF",
+        "%41" * 9000: "A" * 9000,
+        "": "",
+        None: None,
+    }
+    titles = spark.createDataFrame([(x,) for x in wanted], "title string")
+    assert dict(titles.select("title", percent_decoded("title")).collect()) == wanted
+    assert all(percent_decode(x) == y for x, y in wanted.items() if x is not None)
+    assert nfc("Cafe\u0301") == "Caf\u00e9"
 
 
 def test_decoded_title_totals_match_a_direct_computation(spark, tables):
@@ -96,7 +121,7 @@ def test_ewma_matches_the_recursion(spark, tables):
 def test_clusters_and_forecast_cover_every_language(spark, tables):
     languages = {r.language for r in jobs.requests_by_language(spark, tables).collect()}
     clusters = jobs.kmeans_language_profiles(spark, tables).collect()
-    assert {r.language for r in clusters} <= languages
+    assert {r.language for r in clusters} == languages
     assert all(0 <= r.cluster < 4 and 0 <= r.peak_hour < 24 for r in clusters)
     assert all(math.isclose(sum(r.profile), 1.0, abs_tol=1e-9) for r in clusters if r.total_requests)
     forecast = jobs.forecast_next_day_requests(spark, tables)
@@ -114,3 +139,38 @@ def test_top_pages_hold_every_heavy_hitter(spark, tables):
     assert heavy <= got
     low = {tuple(r[:3]) for r in totals.filter(F.col("t") < 0.0005 * grand).collect()}
     assert not (got & low)
+
+
+def made_up_hours(spark, days, total, last_hours=24):
+    """Hourly totals of languages over some days, of which the last may be cut short."""
+    start = datetime(2031, 5, 1, tzinfo=timezone.utc)
+    rows = [
+        (start + timedelta(days=d, hours=h), name, int(value))
+        for d in range(days)
+        for h in range(24 if d < days - 1 else last_hours)
+        for name, value in total(d).items()
+    ]
+    return spark.createDataFrame(rows, "hour timestamp, language string, total_requests long")
+
+
+def test_forecast_resists_odd_days(spark):
+    # "a" grows by 24 a day but for one extreme day, "b" is silent on most days.
+    total = lambda d: {"a": 10**9 if d == 8 else 1000 + d} | ({"b": 50} if d == 3 else {})
+    found = {r.language: r for r in forecast_next_day(made_up_hours(spark, 12, total, last_hours=2)).collect()}
+    assert found["a"].days_used == found["b"].days_used == 11
+    assert math.isclose(found["a"].trend_per_day, 24, rel_tol=0.01)
+    assert math.isclose(found["a"].forecast_requests, 24 * 1012, rel_tol=0.01)
+    assert found["b"].forecast_requests == 0
+    assert forecast_next_day(made_up_hours(spark, 1, total, last_hours=2)).collect() == []
+
+
+def test_forecast_beats_repeating_the_day_before(spark, tables):
+    hourly = jobs.hourly_requests_by_language(spark, tables)
+    daily = hourly.groupBy(F.to_date("hour").alias("day"), "language").agg(F.sum("total_requests").alias("n"))
+    days = {(str(r.day), r.language): r.n for r in daily.collect()}
+    last, before = "2030-03-14", "2030-03-13"
+    found = forecast_next_day(hourly.where(F.to_date("hour") < last)).collect()
+    error = lambda guess: sum(
+        abs(math.log1p(guess(r)) - math.log1p(max(0, days.get((last, r.language), 0)))) for r in found
+    )
+    assert error(lambda r: r.forecast_requests) < error(lambda r: max(0, days.get((before, r.language), 0)))
