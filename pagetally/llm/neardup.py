@@ -24,6 +24,8 @@ from pagetally.llm.storage import stored
 from pagetally.llm.words import mixed, shingle_sets
 
 POSITIONS = 128
+PIVOTS = 8
+NAMES = 1 << 20
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 1 << 32, (POSITIONS, 1), dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, (POSITIONS, 1), dtype=np.uint32)
@@ -95,24 +97,15 @@ def first_nodes(signatures: np.ndarray, trees: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(below, axis=1).ravel()))
 
 
-def signature_udf(width: int):
-    """A column function of a text: its signature in full."""
-
-    def signatures(texts: pa.Array) -> pa.Array:
-        return pa.array([signature(x).tobytes() for x in shingle_sets(texts, width)], pa.binary())
-
-    return F.arrow_udf(signatures, "binary")
-
-
 def child_nodes(least: float):
-    """A column function of a node and a signature: the node's children that the row goes to.
+    """A column function of a node and a brief signature: the node's children that the row goes to.
 
     On average one for each unit of the least similarity, so that similar documents are
     expected to stay together in at least one child however deep the tree goes.
     """
 
     def nodes(own: pa.Array, column: pa.Array) -> pa.Array:
-        return branches(own.to_numpy().view(np.uint64), _rows(column, np.uint32), 1 / least - 1)
+        return branches(own.to_numpy().view(np.uint64), _rows(column, np.uint8), 1 / least - 1)
 
     return F.arrow_udf(nodes, "array<long>")
 
@@ -136,11 +129,19 @@ def _likely(percent: int):
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity.
 
-    Texts that no pair names are left out first, so that they are shuffled once at most.
+    Most texts that no pair names are left out before any shuffle, by a hash of their ids: it has
+    at most NAMES values, so that the named ones fit into a broadcast whatever the input.
     """
     pairs = stored(pairs, "pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(texts.select("doc_id", "text").join(named, "doc_id", "left_semi"), "paired-texts")
+    named = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
+    name = F.pmod(F.xxhash64("doc_id"), F.lit(NAMES)).alias("name")
+    texts = stored(
+        texts.select("doc_id", "text", name)
+        .join(F.broadcast(named.select(name).distinct()), "name", "left_semi")
+        .join(named, "doc_id", "left_semi")
+        .select("doc_id", "text"),
+        "paired-texts",
+    )
 
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
@@ -157,6 +158,19 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     )
 
 
+def pivot_pairs(level: DataFrame, small: int) -> DataFrame:
+    """(a, b) of each document and the pivots of its nodes: the smallest id, or in nodes of more
+    than `small` documents PIVOTS random ones."""
+    drawn = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(PIVOTS)]
+    pivots = (
+        level.groupBy("node")
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.array(*drawn).alias("drawn"))
+        .where("n > 1")
+        .select("node", F.explode(F.when(F.col("n") > small, F.array_distinct("drawn")).otherwise(F.array("first"))).alias("b"))
+    )
+    return level.join(pivots, "node").select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
+
+
 def similar_documents(
     docs: DataFrame,
     width: int = 3,
@@ -186,29 +200,14 @@ def similar_documents(
     )
     brief = sets.select("doc_id", "n_shingles", "brief")
     level = sets.select("doc_id", F.explode("nodes").alias("node"))
-
-    pivots = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(8)]
-    shared = (
-        level.groupBy("node")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.array(*pivots).alias("more"))
-        .where("n > 1")
-        .select("node", F.explode(F.when(F.col("n") > small, F.array_distinct("more")).otherwise(F.array("first"))).alias("b"))
-    )
-    met = stored(level.join(shared, "node").select(F.col("doc_id").alias("a"), "b").distinct(), "met")
-    texts = stored(
-        docs.select("doc_id", "text")
-        .join(met.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .withColumn("signature", signature_udf(width)("text")),
-        "texts-to-compare",
-    )
     stars = (
-        met.where("a != b")
+        pivot_pairs(level, small)
         .join(brief.alias("x"), F.col("a") == F.col("x.doc_id"))
         .join(brief.alias("y"), F.col("b") == F.col("y.doc_id"))
         .where(_likely(percent))
         .select("a", "b")
     )
-    links = stored(confirmed(stars, texts, width, percent), "confirmed-links")
+    links = stored(confirmed(stars, docs, width, percent), "confirmed-links")
     classes = stored(connected_components(links), "classes")
 
     level = level.join(classes, F.col("doc_id") == F.col("id"), "left").select(
@@ -238,12 +237,12 @@ def similar_documents(
         if at == depth or large.isEmpty():
             break
         level = stored(
-            large.join(texts.select("doc_id", "signature"), "doc_id").select(
-                "doc_id", "class", F.explode(child_nodes(percent / 100)("node", "signature")).alias("node")
+            large.join(brief.select("doc_id", "brief"), "doc_id").select(
+                "doc_id", "class", F.explode(child_nodes(percent / 100)("node", "brief")).alias("node")
             ),
             "nodes",
         )
-    more = confirmed(candidates.distinct(), texts, width, percent)
+    more = confirmed(candidates.distinct(), docs, width, percent)
     classes = connected_components(links.unionAll(more))
 
     found = sketched.select("doc_id", *keys).join(
