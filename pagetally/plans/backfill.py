@@ -4,14 +4,15 @@ For every hour named by the input files, in ascending order, the language
 report is republished over all lines up to and including that hour, each
 publish archiving the one before.  All as-of reports are computed in one Spark
 job (running totals per language over the hourly totals) and staged as one
-folder per hour; publishing is then a sequence of two renames per hour.  A
-progress log records every promoted hour, so a stopped backfill resumes at the
-first unpublished hour without recomputing anything.
+folder per hour; publishing is then a sequence of two renames per hour.  Each
+report carries a hidden file that names its hour and moves along with it, so a
+backfill stopped at any point finds what it has published, and resumes at the
+first hour still staged without recomputing anything.
 """
 
 from __future__ import annotations
 
-import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,6 @@ from pagetally.plans.publish import promote
 from pagetally.plans.workspace import materialize_small
 from pagetally.plans.reports import LANGUAGE_REPORT, report_line, split_report_line
 
-_LOG = "_published"
-
 
 def as_of_totals(hourly: DataFrame, hours: DataFrame | None = None) -> DataFrame:
     """as_of_hour, language, total_requests: each language's requests up to every
@@ -74,14 +73,15 @@ def stage_reports(totals: DataFrame, stage: str) -> None:
     ).write.partitionBy("as_of").text(stage)
 
 
-def _published(ops: FileOps, stage: str) -> dict[int, str]:
-    log = f"{stage}/{_LOG}"
-    done = {}
-    for name in ops.list_names(log):
-        if name.endswith(".json"):
-            entry = json.loads(ops.read_text(f"{log}/{name}"))
-            done[entry["as_of"]] = entry["folder"]
-    return done
+def _published(ops: FileOps, base: str, label: str) -> dict[int, str]:
+    """{as-of epoch seconds: folder} of the reports under ``base`` that carry the label."""
+    found = {}
+    for folder in ops.list_names(base):
+        if folder.startswith(LANGUAGE_REPORT):
+            for name in ops.list_names(f"{base}/{folder}"):
+                if name.startswith(label):
+                    found[int(name.removeprefix(label))] = f"{base}/{folder}"
+    return dict(sorted(found.items()))
 
 
 def backfill_language_reports(
@@ -95,53 +95,24 @@ def backfill_language_reports(
     ``base``; returns {as-of epoch seconds: folder holding that run now}.
 
     ``hours`` adds hours without accepted lines; ``stage`` must be the same
-    folder when resuming a stopped backfill.
+    folder when resuming a stopped backfill.  Reports are staged in a folder of
+    their own for each attempt, and those of an attempt stopped while writing
+    are never read.
     """
-    ops = FileOps(spark, base)
-    if not ops.exists(f"{stage}/_SUCCESS"):
+    ops, base = FileOps(spark, base), base.rstrip("/")
+    attempt = next((n for n in ops.list_names(stage) if ops.exists(f"{stage}/{n}/_SUCCESS")), None)
+    if attempt is None:
+        attempt = uuid.uuid4().hex[:12]
         hours = None if hours is None else materialize_small(hours)
-        stage_reports(as_of_totals(materialize_small(hourly), hours), stage)
-    done = _published(ops, stage)
-    staged = {int(n.split("=", 1)[1]) for n in ops.list_names(stage) if n.startswith("as_of=")}
-    hours = sorted(staged | set(done))
-    ops.mkdirs(f"{stage}/{_LOG}")
-    previous = None
-    for as_of in hours:
-        if as_of in done:
-            previous = as_of
-            continue
-        archive = promote(spark, f"{stage}/as_of={as_of}", base, LANGUAGE_REPORT)
-        if previous is not None and archive is not None:
-            done[previous] = archive
-        current = f"{base.rstrip('/')}/{LANGUAGE_REPORT}"
-        done[as_of] = current
-        ops.write_text(
-            f"{stage}/{_LOG}/{as_of:012d}.json",
-            json.dumps({"as_of": as_of, "folder": current, "archived_previous": archive}),
-        )
-        previous = as_of
-    return _resolve(ops, stage, hours)
-
-
-def _resolve(ops: FileOps, stage: str, hours: list[int]) -> dict[int, str]:
-    """Where each hour's run lives now: the archive made when the next hour was
-    published, or the current report for the last hour."""
-    entries = {}
-    log = f"{stage}/{_LOG}"
-    for name in ops.list_names(log):
-        if name.endswith(".json"):
-            entry = json.loads(ops.read_text(f"{log}/{name}"))
-            entries[entry["as_of"]] = entry
-    folders = {}
-    for i, as_of in enumerate(hours):
-        if as_of not in entries:
-            continue
-        nxt = hours[i + 1] if i + 1 < len(hours) else None
-        if nxt is not None and nxt in entries and entries[nxt]["archived_previous"]:
-            folders[as_of] = entries[nxt]["archived_previous"]
-        else:
-            folders[as_of] = entries[as_of]["folder"]
-    return folders
+        stage_reports(as_of_totals(materialize_small(hourly), hours), f"{stage}/{attempt}")
+    label = f"_as_of-{attempt}-"
+    names = [n for n in ops.list_names(f"{stage}/{attempt}") if n.startswith("as_of=")]
+    for as_of in sorted(int(n.removeprefix("as_of=")) for n in names):
+        staged = f"{stage}/{attempt}/as_of={as_of}"
+        if not ops.exists(f"{staged}/{label}{as_of}"):
+            ops.write_text(f"{staged}/{label}{as_of}", "")
+        promote(spark, staged, base, LANGUAGE_REPORT)
+    return _published(ops, base, label)
 
 
 def read_backfill(spark: SparkSession, folders: dict[int, str]) -> DataFrame:
