@@ -25,7 +25,7 @@ from pagetally.functions.lines import parse_error_message
 from pagetally.operators.folder import earliest_copies, visible_landed
 from pagetally.operators.parse import PARSED_FOLDER_LINES_SQL as _PARSED
 from pagetally.operators.parse import classify
-from pagetally.operators.totals import merge_totals, requests_by_language_project
+from pagetally.operators.totals import merge_totals, totals_by
 from pagetally.plans.files import FileOps
 from pagetally.plans.publish import DEFAULT_OUTPUT_BASE, publish
 from pagetally.plans.reports import (
@@ -74,34 +74,38 @@ def classified_files(spark: SparkSession, input_glob: str = DEFAULT_INPUT_GLOB)
     )
 
 
-def write_snapshot(classified: DataFrame, path: str) -> None:
-    """One pass over the input: pair totals and rejected lines, partitioned by ``part``.
+def snapshot_rows(classified: DataFrame) -> DataFrame:
+    """Pair totals and rejected lines of one pass over the input, told apart by ``part``.
 
-    Both branches share the parsed input; Spark reuses its shuffle, so the
-    input is read once.
+    One aggregate makes both: accepted lines are summed by language and project, and each
+    rejected line is a group of its own, numbered so that equal lines stay apart.
     """
-    pairs = requests_by_language_project(classified.filter(F.col("reason").isNull()))
-    totals = pairs.select(
+    accepted = F.col("reason").isNull()
+    totals = [F.when(accepted, F.col(c)).alias(c) for c in ("language", "project", "request_count")]
+    rejects = [F.when(~accepted, F.col(c)).alias(c) for c in ("file_path", "byte_offset")]
+    lines = classified.select(
+        *totals,
+        *rejects,
+        F.col("rejected_value").alias("value"),
+        "reason",
+        F.when(~accepted, F.monotonically_increasing_id()).alias("line"),
+    )
+    keys = ["language", "project", "file_path", "byte_offset", "value", "reason", "line"]
+    return totals_by(lines, keys).select(
         "language",
         "project",
         "total_requests",
-        F.lit(None).cast("string").alias("file_path"),
-        F.lit(None).cast("bigint").alias("byte_offset"),
-        F.lit(None).cast("string").alias("value"),
-        F.lit(None).cast("string").alias("reason"),
-        F.lit("totals").alias("part"),
-    )
-    rejects = classified.filter(F.col("reason").isNotNull()).select(
-        F.lit(None).cast("string").alias("language"),
-        F.lit(None).cast("string").alias("project"),
-        F.lit(None).cast("bigint").alias("total_requests"),
         "file_path",
         "byte_offset",
-        F.col("rejected_value").alias("value"),
+        "value",
         "reason",
-        F.lit("rejects").alias("part"),
+        F.when(accepted, "totals").otherwise("rejects").alias("part"),
     )
-    totals.unionByName(rejects).write.partitionBy("part").parquet(path)
+
+
+def write_snapshot(classified: DataFrame, path: str) -> None:
+    """Store ``snapshot_rows``, partitioned by ``part``."""
+    snapshot_rows(classified).write.partitionBy("part").parquet(path)
 
 
 # Where runs keep their snapshots under the output base, and the file that names a report's own.
@@ -199,26 +203,6 @@ def run_report(
     return run_reports(spark, classified_files(spark, input_glob), output_base, [report])[1][0]
 
 
-def run_language_report(
-    spark: SparkSession,
-    input_glob: str = DEFAULT_INPUT_GLOB,
-    output_base: str = DEFAULT_OUTPUT_BASE,
-) -> ReportRun:
-    """Requests per language over the dump files: the ``lang_page_count`` job."""
-    return run_reports(spark, classified_files(spark, input_glob), output_base, [LANGUAGE_REPORT])[1][0]
-
-
-def run_language_project_report(
-    spark: SparkSession,
-    input_glob: str = DEFAULT_INPUT_GLOB,
-    output_base: str = DEFAULT_OUTPUT_BASE,
-) -> ReportRun:
-    """Requests per language and project: the ``lang_project_page_count`` job."""
-    return run_reports(
-        spark, classified_files(spark, input_glob), output_base, [LANGUAGE_PROJECT_REPORT]
-    )[1][0]
-
-
 def run_all_reports(
     spark: SparkSession,
     input_glob: str = DEFAULT_INPUT_GLOB,

@@ -68,7 +68,7 @@ def dumps(scratch):
 
 def test_language_report_lines_and_order(spark, dumps, scratch):
     base = os.path.join(scratch, "output")
-    run = jobs.run_language_report(spark, dumps + "/*", base)
+    run = jobs.run_report(spark, "lang_page_count", dumps + "/*", base)
     files = part_files(run.path)
     assert 1 <= len(files) <= 4
     assert sorted(line for f in files for line in f) == LANGUAGE_LINES
@@ -78,7 +78,7 @@ def test_language_report_lines_and_order(spark, dumps, scratch):
 
 def test_language_project_report_uses_project_ordinal(spark, dumps, scratch):
     base = os.path.join(scratch, "output")
-    run = jobs.run_language_project_report(spark, dumps + "/*", base)
+    run = jobs.run_report(spark, "lang_project_page_count", dumps + "/*", base)
     files = part_files(run.path)
     assert 1 <= len(files) <= 4
     assert sorted(line for f in files for line in f) == sorted(PAIR_LINES)
@@ -89,14 +89,14 @@ def test_language_project_report_uses_project_ordinal(spark, dumps, scratch):
 
 def test_second_run_archives_the_first(spark, dumps, scratch):
     base = os.path.join(scratch, "output")
-    first = jobs.run_language_report(spark, dumps + "/*", base)
+    first = jobs.run_report(spark, "lang_page_count", dumps + "/*", base)
     assert first.archive is None
-    second = jobs.run_language_report(spark, dumps + "/*", base)
+    second = jobs.run_report(spark, "lang_page_count", dumps + "/*", base)
     assert second.archive is not None
     name = os.path.basename(second.archive)
     assert name.startswith(LANGUAGE_REPORT) and name[len(LANGUAGE_REPORT):].isdigit()
     assert sorted(x for f in part_files(second.archive) for x in f) == LANGUAGE_LINES
-    third = jobs.run_language_report(spark, dumps + "/*", base)
+    third = jobs.run_report(spark, "lang_page_count", dumps + "/*", base)
     assert third.archive != second.archive and os.path.exists(second.archive)
 
 
@@ -121,21 +121,21 @@ def test_both_reports_from_one_input(spark, dumps, scratch):
 
 def test_missing_input_raises_and_keeps_current_report(spark, dumps, scratch):
     base = os.path.join(scratch, "output")
-    jobs.run_language_report(spark, dumps + "/*", base)
+    jobs.run_report(spark, "lang_page_count", dumps + "/*", base)
     with pytest.raises(Exception):
-        jobs.run_language_report(spark, os.path.join(scratch, "nothing-here-*"), base)
+        jobs.run_report(spark, "lang_page_count", os.path.join(scratch, "nothing-here-*"), base)
     assert sorted(x for f in part_files(os.path.join(base, LANGUAGE_REPORT)) for x in f) == LANGUAGE_LINES
     assert [n for n in os.listdir(base) if n.startswith(LANGUAGE_REPORT)] == [LANGUAGE_REPORT]
 
 
 def test_overflow_fails_the_run_and_keeps_current_report(spark, dumps, scratch):
     base = os.path.join(scratch, "output")
-    jobs.run_language_report(spark, dumps + "/*", base)
+    jobs.run_report(spark, "lang_page_count", dumps + "/*", base)
     big = os.path.join(scratch, "big")
     os.makedirs(big)
     write(os.path.join(big, "pagecounts-20130101-000000"), ["en A 9223372036854775807 1", "en B 1 1"])
     with pytest.raises(Exception):
-        jobs.run_language_report(spark, big + "/*", base)
+        jobs.run_report(spark, "lang_page_count", big + "/*", base)
     assert sorted(x for f in part_files(os.path.join(base, LANGUAGE_REPORT)) for x in f) == LANGUAGE_LINES
 
 
@@ -143,7 +143,7 @@ def test_only_rejected_lines_publish_an_empty_report(spark, scratch):
     folder = os.path.join(scratch, "bad")
     os.makedirs(folder)
     write(os.path.join(folder, "pagecounts-20130101-000000"), ["en.trash A 1 1", ""])
-    run = jobs.run_language_report(spark, folder + "/*", os.path.join(scratch, "output"))
+    run = jobs.run_report(spark, "lang_page_count", folder + "/*", os.path.join(scratch, "output"))
     assert part_files(run.path) == []
 
 
