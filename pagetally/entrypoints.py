@@ -613,8 +613,8 @@ def _stream_tally(spark: SparkSession, tables_dir: str, tally, label: str) -> Da
     """Run a streaming tally over the landed lines, then restart it from its
     checkpoint (which finds nothing new) and return the totals.
 
-    The table may be one file or a folder of part files.  A batch takes up to
-    1,000 files, so that the earliest copy of a line wins whatever their order.
+    The table may be one file or a folder of part files, of which a batch takes
+    up to 1,000.
     """
     work = new_work_dir(spark, label)
     table = tables.table_path(tables_dir, tables.LANDED_LINES)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pagetally.operators.parse import pageviews
 from pagetally.operators.totals import requests_by_language
 from pagetally.plans import backfill, ingest, store
+from pagetally.plans.files import FileOps
 from pagetally.streaming import jobs as stream_jobs
 from pagetally.streaming import tally
 
@@ -78,6 +79,21 @@ def test_replayed_batch_does_not_double_count(spark, landed, scratch):
     assert got == expected_language_totals(landed)
 
 
+@pytest.mark.parametrize("tally_of", [
+    stream_jobs.LANGUAGE_TOTALS, stream_jobs.HOURLY_WITH_LATE_CUTOFF, stream_jobs.REJECT_MONITOR
+])
+def test_batches_in_any_order_give_the_totals_of_one(spark, landed, scratch, tally_of):
+    # Made up: the copy that landed first is in another language, and arrives last.
+    first = [(0, "/in/pagecounts-20300302-080000.gz", 0, "it E 9 1", T0 + dt.timedelta(hours=31))]
+    rows = landed.unionByName(spark.createDataFrame(first, SCHEMA))
+    whole, parts = os.path.join(scratch, "whole"), os.path.join(scratch, "parts")
+    tally.process_batch(spark, rows, 0, whole, tally_of)
+    for at, delivery in enumerate([5, 3, 2, 4, 1, 0]):
+        tally.process_batch(spark, rows.where(F.col("delivery_id") == delivery), at, parts, tally_of)
+    got, want = (sorted(map(tuple, tally.latest_totals(spark, x, tally_of).collect())) for x in (parts, whole))
+    assert got == want and want
+
+
 def test_late_lines_are_counted_not_added(spark, landed, scratch):
     state = os.path.join(scratch, "state")
     late_row = [(6, "/in/pagecounts-20300301-000000.gz", 40, "en Late 50 1", T0 + dt.timedelta(hours=26))]
@@ -116,38 +132,36 @@ def test_upsert_is_idempotent(spark, scratch):
     assert got == [("de", 1, "stored"), ("en", 15, "both"), ("fr", 2, "batch")]
 
 
-def test_backfill_resumes_from_the_first_unpublished_hour(spark, scratch):
-    hours = [dt.datetime(2030, 3, 1, h, tzinfo=dt.timezone.utc) for h in range(3)]
+def test_backfill_stopped_after_every_file_operation(spark, scratch, monkeypatch):
+    class Stopped(BaseException):
+        """Ends the job as a killed process would, past any handler."""
+
+    hours = [dt.datetime(2030, 3, 1, h, tzinfo=dt.timezone.utc) for h in range(4)]
     hourly = spark.createDataFrame(
-        [(hours[0], "en", 1), (hours[1], "de", 2), (hours[2], "en", 4)],
+        [(hours[0], "en", 1), (hours[1], "en", 2), (hours[2], "en", 4), (hours[3], "en", 8)],
         "hour timestamp, language string, total_requests bigint",
     )
     base, stage = os.path.join(scratch, "out"), os.path.join(scratch, "stage")
-    backfill.stage_reports(backfill.as_of_totals(hourly), stage)
-    # Publish only the first hour by hand, as a stopped backfill would have.
-    from pagetally.plans.files import FileOps
-
-    first = sorted(n for n in os.listdir(stage) if n.startswith("as_of="))[0]
-    as_of = int(first.split("=")[1])
-    from pagetally.plans.publish import promote
-
-    promote(spark, f"{stage}/{first}", base, "lang_page_count")
-    ops = FileOps(spark, base)
-    ops.mkdirs(f"{stage}/_published")
-    ops.write_text(
-        f"{stage}/_published/{as_of:012d}.json",
-        '{"as_of": %d, "folder": "%s/lang_page_count", "archived_previous": null}' % (as_of, base),
-    )
-    folders = backfill.backfill_language_reports(spark, hourly, base, stage)
-    got = sorted(
-        (r.as_of_hour.replace(tzinfo=dt.timezone.utc) if r.as_of_hour.tzinfo is None else r.as_of_hour, r.language, r.total_requests)
-        for r in backfill.read_backfill(spark, folders).collect()
-    )
-    assert [(h.hour, lang, t) for h, lang, t in got] == [
-        (0, "en", 1), (1, "de", 2), (1, "en", 1), (2, "de", 2), (2, "en", 5)
-    ]
-    archives = [n for n in os.listdir(base) if n.startswith("lang_page_count") and n != "lang_page_count"]
-    assert len(archives) == 2
+
+    def stopping(operation):
+        def run(*args):
+            operation(*args)
+            raise Stopped
+
+        return run
+
+    stops, folders = 0, None
+    while folders is None:
+        with monkeypatch.context() as patched:
+            for name in ("rename", "write_text"):
+                patched.setattr(FileOps, name, stopping(getattr(FileOps, name)))
+            try:
+                folders = backfill.backfill_language_reports(spark, hourly, base, stage)
+            except Stopped:
+                stops += 1
+    assert stops == 4 + 4 + 3  # labels, promoted reports, archived reports
+    got = sorted((r.as_of_hour.hour, r.total_requests) for r in backfill.read_backfill(spark, folders).collect())
+    assert got == [(0, 1), (1, 3), (2, 7), (3, 15)]
 
 
 def test_restating_replaces_only_changed_hours(spark, scratch):
