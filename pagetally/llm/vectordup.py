@@ -3,8 +3,12 @@
 Each pass gives every vector a key, the signs of many random projections joined together,
 and sorts the vectors by it.  Similar vectors mostly share a long beginning of the key and
 so lie near each other; each is compared with its neighbours in a window of fixed size.
-Pairs that reach the threshold are united across all passes.  The number of passes follows
-from the number of vectors, the window and the wanted recall.
+Pairs that reach the threshold are united across all passes.
+
+Vectors of one topic share much of their keys too and crowd between similar ones.  So the
+number of passes is measured: probes, made at the threshold's distance from vectors of the
+table, must have met these in a window as often as the wanted recall says.  Where that takes
+more comparisons than all pairs do, all pairs are compared.
 
 Links are then counted within each group.  Vectors close enough to their group's mean are
 all linked with each other (the angles to the mean add up), and need no comparison; so a
@@ -14,7 +18,6 @@ group may hold any share of all rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pandas as pd
@@ -50,11 +53,17 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def passes_needed(rows: int, window: int, cosine: float, recall: float) -> int:
-    """Passes after which a pair at the threshold has met in a window with this probability."""
-    bits = max(0.0, log2(max(1, rows) / window))
-    together = (1 - acos(cosine) / pi) ** bits
-    return 1 if together >= recall else ceil(log(1 - recall) / log(1 - together))
+def keys_of(rows: list[np.ndarray], passes: range) -> np.ndarray:
+    """The key of each unit vector in each of the passes."""
+    found = np.zeros((len(rows), len(passes)), np.int64)
+    lengths = np.array([len(x) for x in rows])
+    for length in np.unique(lengths):
+        own = lengths == length
+        matrix = np.stack([x for x, y in zip(rows, own, strict=True) if y])
+        for at, k in enumerate(passes):
+            planes = np.random.default_rng([k, length]).normal(size=(length, KEY_BITS))
+            found[own, at] = (matrix @ planes > 0) @ (1 << np.arange(KEY_BITS)[::-1])
+    return found
 
 
 def projection_keys(passes: int):
@@ -62,19 +71,69 @@ def projection_keys(passes: int):
 
     def keys(units: pa.Array) -> pa.Array:
         rows = [np.asarray(x) for x in units.to_numpy(zero_copy_only=False)]
-        found = np.zeros((len(rows), passes), np.int64)
-        lengths = np.array([len(x) for x in rows])
-        for length in np.unique(lengths):
-            own = lengths == length
-            matrix = np.stack([x for x, y in zip(rows, own, strict=True) if y])
-            for k in range(passes):
-                planes = np.random.default_rng([k, length]).normal(size=(length, KEY_BITS))
-                found[own, k] = (matrix @ planes > 0) @ (1 << np.arange(KEY_BITS)[::-1])
-        return pa.array(list(found), pa.list_(pa.int64()))
+        return pa.array(list(keys_of(rows, range(passes))), pa.list_(pa.int64()))
 
     return F.arrow_udf(keys, "array<long>")
 
 
+def probe_pairs(units: DataFrame, cosine: float, most: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Vectors of the table, drawn by a hash of their ids, and for each a made one at this cosine."""
+    drawn = [np.array(x["unit"]) for x in units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most).collect()]
+    random, made = np.random.default_rng(0), []
+    for unit in drawn:
+        aside = random.normal(size=len(unit))
+        aside -= (aside @ unit) * unit
+        made.append(cosine * unit + (1 - cosine**2) ** 0.5 * aside / max(np.linalg.norm(aside), 1e-300))
+    return drawn, made
+
+
+def rows_between(units: DataFrame, low: np.ndarray, high: np.ndarray, passes: range) -> np.ndarray:
+    """How many rows of units have keys from low to high, for each probe (line) and pass (column)."""
+    edges = np.sort(np.concatenate([low, high + 1]), axis=0)
+    cells = len(edges) + 1
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((len(passes), cells), np.int64)
+        for batch in batches:
+            keys = keys_of(batch["unit"].to_list(), passes)
+            for k in range(len(passes)):
+                counts[k] += np.bincount(np.searchsorted(edges[:, k], keys[:, k], "right"), minlength=cells)
+        at = np.flatnonzero(counts)
+        yield pd.DataFrame({"cell": at, "n": counts.ravel()[at]})
+
+    counts = np.zeros(len(passes) * cells, np.int64)
+    found = units.select("unit").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    for x in found.collect():
+        counts[x["cell"]] = x["n"]
+    before = np.cumsum(counts.reshape(len(passes), cells), axis=1)
+    below = lambda keys, k: before[k, np.searchsorted(edges[:, k], keys[:, k])]
+    return np.stack([below(high + 1, k) - below(low, k) for k in range(len(passes))], axis=1)
+
+
+def passes_needed(
+    units: DataFrame, rows: int, window: int, cosine: float, recall: float, probes: int = 2048, step: int = 16
+) -> int | None:
+    """Passes after which this share of pairs at the threshold has met in a window.
+
+    None if all pairs of rows are compared with less work.  Half a window must do for a
+    probe, since windows end where the sorted rows are divided among tasks.
+    """
+    most = rows // (4 * window)
+    if most < step:
+        return None
+    drawn, made = probe_pairs(units, cosine, probes)
+    met = np.zeros(len(drawn), bool)
+    for first in range(0, most, step):
+        passes = range(first, min(first + step, most))
+        a, b = keys_of(drawn, passes), keys_of(made, passes)
+        near = rows_between(units, np.minimum(a, b), np.maximum(a, b), passes) <= window // 2
+        for k, own in zip(passes, near.T, strict=True):
+            met |= own
+            if met.mean() >= recall:
+                return k + 1
+    return None
+
+
 def similar(left: pd.DataFrame, right: pd.DataFrame, cosine: float) -> np.ndarray:
     """Which rows of left reach the threshold with which of right; lengths must agree."""
     found = np.zeros((len(left), len(right)), bool)
@@ -87,10 +146,24 @@ def similar(left: pd.DataFrame, right: pd.DataFrame, cosine: float) -> np.ndarra
     return found
 
 
-def window_links(window: int, cosine: float):
-    """Links among neighbours in sorted rows, as few as keep together what belongs together."""
-
+def ties(own: pd.DataFrame, near: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """Links (a, b) of own with near, which holds own too: as few as keep together what belongs together."""
     far = np.iinfo(np.int64).max
+    close, ids = similar(own, near, cosine), near["vec_id"].to_numpy()
+    label, old = ids.copy(), None
+    if np.count_nonzero(close) == len(own):
+        old = label  # each is only close to itself
+    while old is None or (label != old).any():
+        old = label
+        own_label = np.where(close, label, far).min(axis=1)
+        spread = np.where(close, own_label[:, None], far).min(axis=0)
+        label = np.minimum(label, spread)
+    tied = label != ids
+    return pd.DataFrame({"a": ids[tied], "b": label[tied]})
+
+
+def window_links(window: int, cosine: float):
+    """Links among neighbours in sorted rows."""
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = None
@@ -99,21 +172,36 @@ def window_links(window: int, cosine: float):
                 own = batch.iloc[at : at + window]
                 near = own if before is None else pd.concat([before, own], ignore_index=True)
                 before = own
-                close, ids = similar(own, near, cosine), near["vec_id"].to_numpy()
-                if np.count_nonzero(close) == len(own):
-                    continue  # each is only close to itself
-                label, old = ids.copy(), None
-                while old is None or (label != old).any():
-                    old = label
-                    own_label = np.where(close, label, far).min(axis=1)
-                    spread = np.where(close, own_label[:, None], far).min(axis=0)
-                    label = np.minimum(label, spread)
-                tied = label != ids
-                yield pd.DataFrame({"a": ids[tied], "b": label[tied]})
+                yield ties(own, near, cosine)
 
     return links
 
 
+def all_links(units: DataFrame, rows: int, cosine: float, block: int = 16_384, part: int = 1024) -> DataFrame:
+    """Links (a, b) among all pairs of rows, compared block by block."""
+    blocks = max(1, -(-rows // block))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    dealt = units.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn("other", other)
+
+    def links(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        line, column = key
+        left, right = rows[rows["block"] == line], rows[rows["block"] == column]
+        found = [pd.DataFrame({"a": [], "b": []}, dtype=np.int64)]
+        for at in range(0, len(left), part):
+            own = left.iloc[at : at + part]
+            start = at + part if line == column else 0
+            for low in range(start, max(start + 1, len(right)), 3 * part):
+                found.append(ties(own, pd.concat([right.iloc[low : low + 3 * part], own]), cosine))
+        return pd.concat(found)
+
+    return (
+        dealt.withColumn("line", F.least("block", "other"))
+        .withColumn("column", F.greatest("block", "other"))
+        .groupBy("line", "column")
+        .applyInPandas(links, "a long, b long")
+    )
+
+
 def linked_counts(members: DataFrame, cosine: float, block: int = 2048) -> DataFrame:
     """(vec_id, n_links) for members (vec_id, unit, component_id) of groups.
 
@@ -185,15 +273,18 @@ def similar_vectors(
     """
     units = stored(unit_vectors(vectors), "unit-vectors")
     rows = units.count()
-    passes = passes_needed(rows, window, cosine, recall)
-    keyed = units.select("vec_id", "unit", F.posexplode(projection_keys(passes)("unit")).alias("pass", "key"))
-    order = ("pass", "key", "vec_id")
-    links = (
-        keyed.repartitionByRange(max(1, rows * passes // (32 * window)), *order)
-        .sortWithinPartitions(*order)
-        .select("vec_id", "unit")
-        .mapInPandas(window_links(window, cosine), "a long, b long")
-    )
+    passes = passes_needed(units, rows, window, cosine, recall)
+    if passes is None:
+        links = all_links(units, rows, cosine)
+    else:
+        keyed = units.select("vec_id", "unit", F.posexplode(projection_keys(passes)("unit")).alias("pass", "key"))
+        order = ("pass", "key", "vec_id")
+        links = (
+            keyed.repartitionByRange(max(1, rows * passes // (32 * window)), *order)
+            .sortWithinPartitions(*order)
+            .select("vec_id", "unit")
+            .mapInPandas(window_links(window, cosine), "a long, b long")
+        )
     groups = stored(connected_components(links).withColumnRenamed("id", "vec_id"), "groups")
     found = groups.join(linked_counts(units.join(groups, "vec_id"), cosine), "vec_id")
     return vectors.select("vec_id").join(found, "vec_id", "left").select(

@@ -60,6 +60,22 @@ def test_narrow_windows_find_close_pairs(spark):
     assert np.mean([x["component_id"] == x["vec_id"] // 2 * 2 for x in rows]) >= 0.99
 
 
+@pytest.mark.parametrize("closeness", [0.3, 0.8])
+def test_pairs_are_found_in_a_topic_far_larger_than_the_window(spark, closeness):
+    """Three quarters of all vectors share a topic, at this cosine with each other."""
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    own = unit(rng.normal(size=(3000, 64)))
+    own[:2250] = unit(closeness**0.5 * unit(rng.normal(size=64)) + (1 - closeness) ** 0.5 * own[:2250])
+    vectors = np.concatenate([own, unit(own + 0.45 * unit(rng.normal(size=own.shape)))])
+    assert ((vectors[:3000] * vectors[3000:]).sum(axis=1) >= 0.9).mean() > 0.9
+    linked = vectors @ vectors.T >= 0.9
+    np.fill_diagonal(linked, False)
+    rows = similar_vectors(table(spark, vectors, []), window=32).collect()
+    links = dict((x["vec_id"], x["n_links"]) for x in rows)
+    assert sum(links.values()) >= 0.995 * linked.sum()
+
+
 def test_similar_vectors_without_rows(spark):
     assert similar_vectors(table(spark, [], [])).collect() == []
     assert similar_vectors(table(spark, [], ODD)).count() == len(ODD)
