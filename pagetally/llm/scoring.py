@@ -230,14 +230,13 @@ def text_scores(
     docs: DataFrame,
     held_out_part: tuple[int, int] = (2, 7),
     frequent: int = 400_000,
-    trained_share: int = 4,
 ) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row of docs.
 
     base_score is the log10-probability of the text's tokens by their smoothed counts alone,
     score that under the model.  A null text is an empty one: its only token is the end.
     Documents whose id hashes to part held_out_part[0] of held_out_part[1] teach nothing;
-    weights are trained on one in trained_share of the others, counts come from all.
+    counts and weights come from all others.
     """
     part, parts = held_out_part
     context = docs.sparkSession.sparkContext
@@ -246,8 +245,7 @@ def text_scores(
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     common = frequent_words(counts, frequent)
     words = context.broadcast(vocabulary(counts, common))
-    sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(trained_share)) == 0)
-    weights = context.broadcast(trained(sample, words))
+    weights = context.broadcast(trained(training, words))
 
     def scores(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([score(x) for x in portions(texts)] or [score(texts)])

@@ -99,6 +99,13 @@ def test_text_scores(spark, frequent):
     assert sum(x["score"] for x in apart) > sum(x["base_score"] for x in apart)
 
 
+@pytest.mark.parametrize("part", range(4))
+def test_every_part_of_the_documents_trains_the_model(spark, part):
+    docs = spark.createDataFrame(corpus(5, 1000), SCHEMA).where(F.pmod(F.xxhash64("doc_id"), F.lit(4)) == part)
+    apart = text_scores(docs).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert apart[0] > apart[1]
+
+
 def test_text_scores_without_rows(spark):
     assert text_scores(spark.createDataFrame([], SCHEMA)).collect() == []
     assert text_scores(spark.createDataFrame([(1, "a", *[None] * 4)], SCHEMA).where(F.lit(True))).count() == 1
