@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetally.llm.storage import stored
+from pagetally.llm.storage import numbered, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPANS = "array<struct<first: long, words: long, pass: int, shard: long>>"
@@ -115,11 +115,11 @@ def shard_of(quotas: np.ndarray, shards: int, source: np.ndarray, place: np.ndar
 def laid_out(sized: DataFrame, rows: int, bucket_rows: int = 20_000) -> DataFrame:
     """sized with `start`, the words of its source that lie before each document.
 
-    Documents are ordered by a hash of their id.  Running sums are taken within ranges of
+    Documents are ordered by a hash of their id, or of their number if they have none.  Running sums are taken within ranges of
     hashes and then over the ranges' totals, so a source of any size is spread over tasks.
     """
     bits = max(1, (rows // bucket_rows).bit_length())
-    hashed = sized.withColumn("hash", F.xxhash64("doc_id")).withColumn(
+    hashed = sized.withColumn("hash", F.xxhash64(F.coalesce("doc_id", "number"))).withColumn(
         "range", F.shiftright("hash", 64 - bits)
     )
     before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -134,7 +134,7 @@ def laid_out(sized: DataFrame, rows: int, bucket_rows: int = 20_000) -> DataFram
     )
     inner = (
         Window.partitionBy("source", "range")
-        .orderBy("hash", "doc_id")
+        .orderBy("hash", "doc_id", "number")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
@@ -158,11 +158,25 @@ def mix_plan(
     Sources in the order of their names, null last, get the weights in turn, again and
     again.  spans lists runs of words (first word, number of words) with the shard that
     takes them; a document has none, some or, over two passes, up to twice its words.
-    A null or empty text has no words and no spans.  The same rows give the same plan.
+    A null or empty text has no words and no spans.  The same rows give the same plan, if
+    their ids are unique.
     """
+    rows = docs.withColumn("number", F.monotonically_increasing_id())
+    return _numbered_plan(rows, weights, share, most, block_words, shard_words).drop("number")
+
+
+def _numbered_plan(
+    docs: DataFrame,
+    weights: tuple[float, ...] = (3, 1, 2),
+    share: float = 1.5,
+    most: float = 2.0,
+    block_words: int = 4096,
+    shard_words: int = 50_000_000,
+) -> DataFrame:
+    """The plan of mix_plan for docs with a unique `number`, which it keeps."""
     sized = stored(
         docs.select(
-            "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+            "number", "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
         ),
         "document-sizes",
     )
@@ -216,9 +230,9 @@ def mix_plan(
             yield batch
 
     laid = laid_out(sized, sum(x["rows"] for x in sources))
-    columns = laid.select("doc_id", "source", "size", "start")
+    columns = laid.select("number", "doc_id", "source", "size", "start")
     return columns.mapInPandas(
-        take, f"doc_id long, size long, source_size long, target double, spans {SPANS}"
+        take, f"number long, doc_id long, size long, source_size long, target double, spans {SPANS}"
     )
 
 
@@ -239,12 +253,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Rows lie in their shard in a shuffled order.  A document taken whole keeps its text;
     one that a block's edge cuts gives several rows under its id.  n_chars, where docs has
-    it, is counted anew.  Ids must be unique, and documents without an id are left out.
+    it, is counted anew.  Documents may share an id or have none.
     """
-    spans = mix_plan(docs, **options).select(
-        F.col("doc_id").alias("taken_id"), F.col("size"), F.explode("spans").alias("span")
-    )
-    rows = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id") == F.col("taken_id"))
+    given = numbered(docs, "numbered-documents")
+    texts = given.select("number", "row.doc_id", "row.source", "row.text")
+    spans = _numbered_plan(texts, **options).select("number", "size", F.explode("spans").alias("span"))
+    rows = given.join(spans, "number")
     cut = F.pandas_udf(
         lambda text, first, words: pd.Series(map(_cut, text, first, words), dtype=object), "string"
     )
@@ -254,6 +268,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     return (
         rows.withColumn("piece", cut(F.when(whole, "").otherwise(F.col("row.text")), "span.first", "span.words"))
         .repartition("span.shard")
-        .sortWithinPartitions("span.shard", F.xxhash64("taken_id", "span.first", "span.pass"))
+        .sortWithinPartitions("span.shard", F.xxhash64(F.coalesce("row.doc_id", "number"), "span.first", "span.pass"))
         .select(*(own.get(x, F.col("row")[x]).alias(x) for x in docs.columns))
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.llm.components import connected_components
-from pagetally.llm.storage import stored
+from pagetally.llm.storage import numbered, stored
 from pagetally.llm.words import mixed, shingle_sets
 
 POSITIONS = 128
@@ -258,9 +258,19 @@ def similar_documents(
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of docs with one document left of each group of near-duplicates, all columns kept.
+    """The rows of docs with one left of each group of near-duplicates, all columns kept.
 
-    The document of the smallest id stays.  Rows without an id stay too.
+    The row of the smallest id stays, one without an id only if no other has one.  Of rows
+    that repeat an id and are near-duplicates of each other, one stays.
     """
-    copies = similar_documents(docs, width, percent).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs, "numbered-documents")
+    texts = rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text"))
+    groups = similar_documents(texts, width, percent).select(F.col("doc_id").alias("number"), "component_id")
+    order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), "number")
+    kept = (
+        rows.select("number", order.alias("order"))
+        .join(groups, "number")
+        .groupBy("component_id")
+        .agg(F.min("order")["number"].alias("number"))
+    )
+    return rows.join(kept.select("number"), "number", "left_semi").select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pagetally.plans.workspace import new_work_dir
 
@@ -16,3 +17,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, label: str) -> DataFrame:
+    """(number, row): the rows of df, stored, each under a number of its own.
+
+    Ids may repeat or be missing; the numbers tell such rows apart.
+    """
+    return stored(df.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), label)

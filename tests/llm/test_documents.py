@@ -106,10 +106,16 @@ def test_near_duplicates_without_ids_and_without_rows(spark):
     assert rows == {(4, 4, True), (None, 4, False), (None, None, True)}
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert kept.count() == 3
+    assert {(x["doc_id"], x["text"]) for x in kept.collect()} == {(4, "a b c d"), (None, "other text without id")}
     assert similar_documents(docs.limit(0)).collect() == []
 
 
+def test_one_row_stays_of_a_document_loaded_twice(spark):
+    texts = ["one two three four five six", "seven eight nine ten eleven twelve"] * 2
+    kept = without_near_duplicates(documents(spark, texts, ids=[1, 2, 1, 2]))
+    assert sorted(x["doc_id"] for x in kept.collect()) == [1, 2]
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     rng = random.Random(2)
     parts = [" ", "  ", "\n", "the", " of", "'s", "12", "!?", "é", "<|endoftext|>", "日本", "　", "Zu"]
@@ -173,6 +179,13 @@ def test_mix_meets_every_source_target(spark):
     assert rows == sorted(taken_words(mix_plan(docs.repartition(7), block_words=64)).collect())
 
 
+def test_mix_of_documents_with_repeated_and_missing_ids(spark):
+    texts = [" ".join(f"d{i}w{k}" for k in range(30)) for i in range(40)]
+    docs = documents(spark, texts, ["a"] * 40, ids=[7, 7, 7, None] * 10)
+    mix = mixed_documents(docs, share=1.0, block_words=50).collect()
+    assert sorted(w for x in mix for w in x["text"].split()) == sorted(w for x in texts for w in x.split())
+
+
 def test_mixed_documents_hold_the_planned_words(spark):
     texts = [" ".join(f"d{i}w{k}" for k in range(i * 3)) for i in range(40)]
     docs = documents(spark, texts, ["a", "b"] * 20)
