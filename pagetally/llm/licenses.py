@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,25 @@ from pagetally.llm.storage import stored
 from pagetally.llm.words import portions, text_bytes, word_edges, word_hashes
 
 # Usual notices and opening paragraphs of public licences, by SPDX name.
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met:"
+)
+_BSD_CLAUSES = (
+    " 1. Redistributions of source code must retain the above copyright notice, this list of conditions "
+    "and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution."
+)
+_BSD_NAMES = (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+    "or promote products derived from this software without specific prior written permission."
+)
+_GNU = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "General Public License as published by the Free Software Foundation, either version {} of the "
+    "License, or (at your option) any later version."
+)
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     (
@@ -74,8 +94,42 @@ TEMPLATES = (
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
+    ("AGPL-3.0", _GNU.format("program", "Affero", "3")),
+    ("LGPL-3.0", _GNU.format("program", "Lesser", "3")),
+    ("LGPL-3.0", _GNU.format("library", "Lesser", "3")),
+    ("LGPL-2.1", _GNU.format("library", "Lesser", "2.1")),
+    ("LGPL-2.1", _GNU.format("program", "Lesser", "2.1")),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-2-Clause", _BSD + _BSD_CLAUSES),
+    ("BSD-3-Clause", _BSD_NAMES),
+    ("BSD-3-Clause", _BSD + _BSD_CLAUSES + _BSD_NAMES),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+        "neighboring rights to this software to the public domain worldwide. This software is "
+        "distributed without any warranty.",
+    ),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+)
+# A text that holds a passage of the first licence and one of the second has the first.
+EXTENDS = {"BSD-3-Clause": "BSD-2-Clause"}
+SPDX = (
+    r"SPDX-License-Identifier:[ \t]*(?P<name>\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
+    r"(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*)*)"
 )
 LICENSE_FILE = r"(?i)^(un)?licen[sc]e|^copying"
+# Names that only licence texts have, no source files such as license.py.
+LICENSE_TEXT = r"(?i)^((un)?licen[sc]e|copying)([-_](\w|[-+]|\.\d)*)?(\.(txt|md|rst|html?|lesser|lib|mit|bsd|apache))?$"
 SHARES = 32
 
 _NEWLINE = 10
@@ -158,19 +212,28 @@ class Matcher:
             cosines = self.cosines(found.words[found.first[i] : found.end[i]])
             top, text = int(np.argmax(cosines)), found.text[i]
             score = min(1.0, round(float(cosines[top]), 9))
-            if score >= self.least and score > (scores[text] or 0):
-                names[text], scores[text] = self.names[top], score
+            name, old = self.names[top], names[text]
+            if score < self.least or (old and EXTENDS.get(old) == name):
+                continue
+            if score > (scores[text] or 0) or (old and EXTENDS.get(name) == old):
+                names[text], scores[text] = name, score
         return names, scores
 
 
 def notice(text: str | Column, templates: Iterable[tuple[str, str]] = TEMPLATES, least: float = 0.8) -> Column:
-    """The licence that a text's own notice names, and its cosine; both null without a notice."""
+    """The licence that a text's own notice names, and its cosine; both null without a notice.
+
+    An SPDX-License-Identifier line counts before all else, as it is written, with a cosine of 1.
+    """
     matcher = Matcher(templates, least)
 
     def notices(texts: pa.Array) -> pa.Array:
         names, scores = [], []
         for part in portions(texts):
             own_names, own_scores = matcher.best(part)
+            for i, stated in enumerate(pc.extract_regex(part, SPDX).to_pylist()):
+                if stated and stated["name"]:
+                    own_names[i], own_scores[i] = stated["name"], 1.0
             names += own_names
             scores += own_scores
         return pa.StructArray.from_arrays(
@@ -198,7 +261,8 @@ def file_licenses(
 
     license_path is the file whose notice counts: the file itself, or the licence file that it
     inherits from.  Of several licence files in a folder, the one with the highest cosine counts,
-    ties to the smaller licence name, then path.  Files without a notice or a licensed folder
+    ties to the smaller licence name, then path.  A licence file that matches no template ends
+    the inheritance: files below it have its path, and a null licence and score.  Files without a notice or a licensed folder
     above them have nulls, and so do null or empty texts there.  A file without a path can only
     have its own notice.  Repeated rows stay; other columns of files are not read.
     """
@@ -213,9 +277,9 @@ def file_licenses(
         ),
         "own-licenses",
     )
-    first = F.min(F.struct((-F.col("score")).alias("order"), "license", "path"))
+    first = F.min(F.struct(F.coalesce(-F.col("score"), F.lit(1.0)).alias("order"), "license", "path"))
     licensed = (
-        own.where(name.rlike(LICENSE_FILE) & F.col("license").isNotNull())
+        own.where(name.rlike(LICENSE_TEXT) | (name.rlike(LICENSE_FILE) & F.col("license").isNotNull()))
         .groupBy("folder")
         .agg(first.alias("given"))
     )
@@ -232,6 +296,6 @@ def file_licenses(
         "doc_id",
         "path",
         F.when(has_own, F.col("license")).otherwise(F.col("given.license")).alias("license"),
-        F.when(has_own, F.col("score")).otherwise(-F.col("given.order")).alias("score"),
+        F.when(has_own, F.col("score")).when(F.col("given.license").isNotNull(), -F.col("given.order")).alias("score"),
         F.when(has_own, F.col("path")).otherwise(F.col("given.path")).alias("license_path"),
     )

@@ -62,9 +62,9 @@ def brute_licenses(files):
     own = [(path, *brute_notice(text)) for path, text in files]
     given = {}
     for path, name, score in own:
-        if path and name and re.match(r"(?i)(un)?licen[sc]e|copying", path.split("/")[-1]):
+        if path and re.match(r"(?i)(un)?licen[sc]e|copying", path.split("/")[-1]):
             folder = tuple(path.split("/")[:-1])
-            given[folder] = min(given.get(folder, (9,)), (-round(score, 9), name, path))
+            given[folder] = min(given.get(folder, (9,)), (-round(score, 9) if name else 1, name, path))
     for path, name, _ in own:
         if name or not path:
             yield path, name, path if name else None
@@ -97,3 +97,43 @@ def test_licenses_match_a_plain_search(spark):
 def test_small_trees(spark, files):
     found = file_licenses(tree(spark, files)).orderBy("doc_id").collect()
     assert [(x.path, x.license) for x in found] == [(p, "MIT" if len(files) == 2 else None) for p, _ in files]
+
+
+GNU = (
+    "# This program is free software: you can redistribute it and/or modify\n"
+    "# it under the terms of the GNU {} General Public License as published by\n"
+    "# the Free Software Foundation, either version 3 of the License, or\n"
+    "# (at your option) any later version.\n"
+)
+BSD = (
+    "Redistribution and use in source and binary forms, with or without\n"
+    "modification, are permitted provided that the following conditions are met:\n\n"
+    "1. Redistributions of source code must retain the above copyright notice, this\n"
+    "   list of conditions and the following disclaimer.\n\n"
+)
+NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its\n"
+    "   contributors may be used to endorse or promote products derived from\n"
+    "   this software without specific prior written permission.\n"
+)
+
+
+def test_common_notices_and_unknown_license_files(spark):
+    """Each file lies below an MIT licence file, which must not hide its own notice."""
+    wanted = [
+        ("LICENSE", "Released under the MIT License", "MIT"),
+        ("a.py", GNU.format("Affero"), "AGPL-3.0"),
+        ("b.py", GNU.format("Lesser"), "LGPL-3.0"),
+        ("c.c", BSD, "BSD-2-Clause"),
+        ("d.c", BSD + NAMES, "BSD-3-Clause"),
+        ("e.c", (BSD + NAMES).replace("\n\n", "\n"), "BSD-3-Clause"),
+        ("f.c", "/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */", "GPL-2.0-only WITH Linux-syscall-note"),
+        ("g.c", "This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("own/LICENSE.txt", "Ask the owner before any use.", None),
+        ("own/deep/h.c", "code", None),
+        ("tool/license.py", "code", "MIT"),
+        ("tool/i.py", "code", "MIT"),
+    ]
+    found = file_licenses(tree(spark, [x[:2] for x in wanted])).orderBy("doc_id").collect()
+    assert [(x.path, x.license) for x in found] == [(path, name) for path, _, name in wanted]
+    assert found[9].license_path == "own/LICENSE.txt"
