@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetally.llm.clustering import clustered_vectors
 from pagetally.llm.language import predicted_languages
 from pagetally.llm.mixing import mix_plan, taken_words
 from pagetally.llm.neardup import similar_documents
@@ -15,6 +16,9 @@ from pagetally.llm.tokens import token_counts
 from pagetally.llm.topk import top_k
 from pagetally.llm.vectordup import similar_vectors
 from pagetally.llm.vocabulary import vocabulary_path
+from pagetally.llm.warc import read_archives, write_archives
+from pagetally.llm.whitening import whitened_vectors
+from pagetally.plans.workspace import new_work_dir
 from pagetally.sources.tables import read_table
 
 
@@ -64,3 +68,27 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each vector belongs to, and its number of links."""
     return similar_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the eight main axes of all of them, scaled to variance 1."""
+    return whitened_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector after three rounds with 16 centroids."""
+    return clustered_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page written into WARC archives and read back: how it is recorded there."""
+    folder = new_work_dir(spark, "archives")
+    write_archives(read_table(spark, tables_dir, "pages"), folder)
+    page = lambda uri: F.regexp_extract(uri, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+    return read_archives(spark, folder).select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
