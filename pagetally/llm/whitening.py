@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -149,7 +150,8 @@ def whitened_vectors(vectors: DataFrame, components: int = 8, scale: int = 1024,
         "centred-vectors",
     )
     table = MLUtils.convertVectorColumnsFromML(rows.select("index", array_to_vector("centred").alias("vector")), "vector")
-    matrix = IndexedRowMatrix(table, n, width).toBlockMatrix(BLOCK_ROWS, width)
+    # Four products read the blocks, and putting them together costs more than any of these.
+    matrix = IndexedRowMatrix(table, n, width).toBlockMatrix(BLOCK_ROWS, width).persist(StorageLevel.MEMORY_AND_DISK)
     values, axes, shares = principal_axes(scatter(matrix) / n, components)
     varied = int((values > 0).sum())
     facts = [(i + 1, float(x)) for i, x in enumerate(shares)]
