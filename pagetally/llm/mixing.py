@@ -251,9 +251,9 @@ def _cut(text: str, first: int, words: int) -> str:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself, with the columns of docs: a row for each run of words that it takes.
 
-    Rows lie in their shard in a shuffled order.  A document taken whole keeps its text;
-    one that a block's edge cuts gives several rows under its id.  n_chars, where docs has
-    it, is counted anew.  Documents may share an id or have none.
+    Rows lie in their shard in a shuffled order, each shard in several files.  A document
+    taken whole keeps its text; one that a block's edge cuts gives several rows under its id.
+    n_chars, where docs has it, is counted anew.  Documents may share an id or have none.
     """
     given = numbered(docs, "numbered-documents")
     texts = given.select("number", "row.doc_id", "row.source", "row.text")
@@ -265,9 +265,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     text = F.when(F.col("size") == F.col("span.words"), F.col("row.text")).otherwise(F.col("piece"))
     own = {"text": text, "n_chars": F.length(text).cast("long")}
     whole = F.col("size") == F.col("span.words")
+    order = F.xxhash64(F.coalesce("row.doc_id", "number"), "span.first", "span.pass")
     return (
         rows.withColumn("piece", cut(F.when(whole, "").otherwise(F.col("row.text")), "span.first", "span.words"))
-        .repartition("span.shard")
-        .sortWithinPartitions("span.shard", F.xxhash64(F.coalesce("row.doc_id", "number"), "span.first", "span.pass"))
+        .repartition("span.shard", F.shiftright(order, 59))
+        .sortWithinPartitions("span.shard", order)
         .select(*(own.get(x, F.col("row")[x]).alias(x) for x in docs.columns))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.llm.sampling import bounded_sample, hash_part
-from pagetally.llm.words import text_bytes, word_edges, word_hashes
+from pagetally.llm.words import portions, text_bytes, word_edges, word_hashes
 
 STATISTICS = (
     "words",
@@ -44,6 +44,11 @@ def statistics_of(texts: pa.Array) -> pa.Array:
 
     All are 0 for a text without words.
     """
+    found = np.concatenate([_statistics(x) for x in portions(texts)] or [np.zeros((0, len(STATISTICS)))])
+    return pa.StructArray.from_arrays([pa.array(x) for x in found.T], names=list(STATISTICS))
+
+
+def _statistics(texts: pa.Array) -> np.ndarray:
     data, bounds = text_bytes(texts)
     starts, ends, ranges = word_edges(data, bounds)
     hashes = word_hashes(data, starts, ends)
@@ -64,7 +69,7 @@ def statistics_of(texts: pa.Array) -> pa.Array:
             np.count_nonzero(lengths == 1) / (b - a),
         )
         row[6:] = [np.count_nonzero(x[letters]) / len(letters) for x in (_CAPITAL, _DIGIT, _SYMBOL, _LINE)]
-    return pa.StructArray.from_arrays([pa.array(x) for x in found.T], names=list(STATISTICS))
+    return found
 
 
 def text_statistics(text: str) -> Column:

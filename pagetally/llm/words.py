@@ -107,6 +107,11 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
     A text with fewer words has one run, all of it; a text without words has none.
     """
+    for part in portions(texts):
+        yield from _shingle_sets(part, width)
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     words, ranges = hashed_words(texts)
     for low, high in zip(ranges[:-1], ranges[1:], strict=True):
         own = words[low:high]
