@@ -29,9 +29,12 @@ from pagetally.plans.files import FileOps
 from pagetally.plans import backfill as backfill_plan
 from pagetally.plans import ingest as ingest_plan
 from pagetally.plans import jobs as jobs_plan
+from pagetally.plans import rejudge as rejudge_plan
 from pagetally.plans import reports as report_ops
 from pagetally.plans import restate as restate_plan
 from pagetally.plans import store as store_plan
+from pagetally.plans import versions as version_plan
+from pagetally.plans import withdraw as withdraw_plan
 from pagetally.plans.workspace import new_work_dir
 from pagetally.sources import tables
 from pagetally.streaming import jobs as stream_jobs
@@ -554,6 +557,30 @@ def backfill_hourly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill_plan.read_backfill(spark, folders)
 
 
+def withdraw_bad_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all page views, then withdraw the deliveries whose declared line count is wrong;
+    the hourly language totals that change."""
+    store = new_work_dir(spark, "pageviews")
+    withdraw_plan.store_copies(spark, _landed(spark, tables_dir), store)
+    bad = delivery_line_count_check(spark, tables_dir).where("declared is not null")
+    return withdraw_plan.changed_hours(spark, store, *withdraw_plan.withdraw(spark, bad, store))
+
+
+# Projects that joined the site codes after the first ten: name and site-code extension.
+NEW_PROJECTS = (("WIKIVOYAGE", "voy"), ("WIKIPEDIA_ZERO", "zero"))
+
+
+def reprocess_rejects_new_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store totals and rejected lines, then accept the rejects whose project has since become
+    known; the new totals, with what came out of the rejects."""
+    store = new_work_dir(spark, "judged")
+    run = f"{store}/_run"
+    jobs_plan.write_snapshot(jobs_plan.classified_landed(_landed(spark, tables_dir)), run)
+    rejudge_plan.store_run(spark, jobs_plan.read_snapshot(spark, run), store)
+    version = rejudge_plan.judge_again(spark, store, NEW_PROJECTS)
+    return version_plan.read_version(spark, store, version, "totals", rejudge_plan.TOTALS)
+
+
 # Fraction and seed of the exploration sample of accepted lines.
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20300301

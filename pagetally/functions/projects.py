@@ -8,6 +8,8 @@ names).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,9 +43,9 @@ def _literal_map(pairs) -> Column:
     return F.create_map(*[F.lit(x) for pair in pairs for x in pair])
 
 
-def project_of(extension: Column) -> Column:
+def project_of(extension: Column, projects: Sequence[tuple[str, str]] = PROJECTS) -> Column:
     """Project name for a lower-cased extension; NULL when the extension is unknown."""
-    return F.try_element_at(_literal_map((ext, name) for name, ext in PROJECTS), extension)
+    return F.try_element_at(_literal_map((ext, name) for name, ext in projects), extension)
 
 
 def project_ordinal(project: Column) -> Column:

@@ -36,15 +36,18 @@ from pagetally.functions.lines import (
     split_fields,
     to_count,
 )
-from pagetally.functions.projects import project_of
+from pagetally.functions.projects import PROJECTS, project_of
 from pagetally.operators.folder import earliest_copies, visible_landed
 
 PAGEVIEW_COLUMNS = ("language", "project", "page_title", "request_count", "content_size")
 
 
-def classify(lines: DataFrame) -> DataFrame:
+def classify(lines: DataFrame, projects: Sequence[tuple[str, str]] = PROJECTS) -> DataFrame:
     """Add n_fields, site_code, language, extension, project, page_title,
-    request_text, size_text, request_count, content_size and reason."""
+    request_text, size_text, request_count, content_size and reason.
+
+    ``projects`` lists the known ones as (name, site-code extension).
+    """
     fields = lines.withColumn("_fields", split_fields(F.col("value")))
     fields = fields.withColumn("_code", F.lower(F.get(F.col("_fields"), 0))).withColumn(
         "_dots_only", is_dots_only(F.col("_code"))
@@ -62,7 +65,7 @@ def classify(lines: DataFrame) -> DataFrame:
         .withColumn("size_text", F.get(F.col("_fields"), 3))
     )
     typed = (
-        typed.withColumn("project", project_of(F.col("extension")))
+        typed.withColumn("project", project_of(F.col("extension"), projects))
         .withColumn("request_count", to_count(F.col("request_text")))
         .withColumn("content_size", to_count(F.col("size_text")))
     )

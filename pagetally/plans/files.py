@@ -7,6 +7,8 @@ It only renames, lists and checks; nothing here deletes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -38,13 +40,22 @@ class FileOps:
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(self._path(path)))
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small marker file in one piece, replacing nothing."""
+        """Write a small file, replacing nothing."""
         out = self._fs.create(self._path(path), False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
 
+    def write_marker(self, path: str, text: str) -> None:
+        """Write a small file that appears under its name only when it is complete."""
+        folder, _, name = path.rpartition("/")
+        self.mkdirs(folder)
+        unfinished = f"{folder}/_{name}-{uuid.uuid4().hex[:12]}.unfinished"
+        self.write_text(unfinished, text)
+        if self.exists(path) or not self.rename(unfinished, path):
+            raise FileExistsError(f"could not write {path}")
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

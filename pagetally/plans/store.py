@@ -49,10 +49,8 @@ def _commit(spark: SparkSession, store: str, totals: DataFrame, batch: str) -> N
     # Each attempt writes a folder of its own, so what a stopped one left is never in the way.
     folder = f"v={version:08d}-{uuid.uuid4().hex[:12]}"
     totals.write.parquet(f"{store}/{_VERSIONS}/{folder}")
-    ops.mkdirs(f"{store}/{_MARKERS}")
-    ops.write_text(
-        f"{store}/{_MARKERS}/{version:08d}.json", json.dumps({"version": version, "folder": folder, "batch": batch}),
-    )
+    marker = {"version": version, "folder": folder, "batch": batch}
+    ops.write_marker(f"{store}/{_MARKERS}/{version:08d}.json", json.dumps(marker))
 
 
 def initialize(spark: SparkSession, store: str, totals: DataFrame, batch: str = "initial") -> None:
