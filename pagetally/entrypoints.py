@@ -27,6 +27,8 @@ from pagetally.operators import titles as title_ops
 from pagetally.operators import totals as totals_ops
 from pagetally.plans.files import FileOps
 from pagetally.plans import backfill as backfill_plan
+from pagetally.plans import daily as daily_plan
+from pagetally.plans import dimension as dimension_plan
 from pagetally.plans import ingest as ingest_plan
 from pagetally.plans import jobs as jobs_plan
 from pagetally.plans import rejudge as rejudge_plan
@@ -581,6 +583,25 @@ def reprocess_rejects_new_projects(spark: SparkSession, tables_dir: str) -> Data
     return version_plan.read_version(spark, store, version, "totals", rejudge_plan.TOTALS)
 
 
+def page_dimension_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the first week's hourly traffic, then the rest, giving every page a lasting id; each
+    page with its stored hours and requests."""
+    store = new_work_dir(spark, "page-traffic")
+    series = page_hourly_series(spark, tables_dir)
+    first = F.col("hour") < utc_instant(*WEEK2_START)
+    dimension_plan.load_hours(spark, series.where(first), store, 1)
+    version = dimension_plan.load_hours(spark, series.where(~first), store, 2)
+    return dimension_plan.page_totals(spark, store, version)
+
+
+def daily_page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every day's page views as one row per page with its 24 hourly counts."""
+    store = new_work_dir(spark, "daily-archive")
+    columns = ["language", "project", "page_title", "request_count", "content_size"]
+    daily_plan.archive_days(spark, _hourly_views(spark, tables_dir, columns), store)
+    return daily_plan.read_days(spark, store)
+
+
 # Fraction and seed of the exploration sample of accepted lines.
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20300301

@@ -64,6 +64,13 @@ def write_parts(rows: DataFrame, part: Column, store: str, table: str) -> Parts:
     return {x.removeprefix("part="): [f"{name}/{x}"] for x in names if x.startswith("part=")}
 
 
+def write_whole(rows: DataFrame, store: str, table: str) -> Parts:
+    """Write rows as they lie in their tasks into one new folder, as the only part, "all"."""
+    name = f"{table}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(f"{store}/{name}")
+    return {"all": [name]}
+
+
 def commit(spark: SparkSession, store: str, before: Version, changes: dict[str, Parts]) -> Version:
     """Make `changes` current: of each table named, the parts given take the place of the old ones.
 
