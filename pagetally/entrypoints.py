@@ -31,6 +31,7 @@ from pagetally.plans import daily as daily_plan
 from pagetally.plans import dimension as dimension_plan
 from pagetally.plans import ingest as ingest_plan
 from pagetally.plans import jobs as jobs_plan
+from pagetally.plans import once as once_plan
 from pagetally.plans import rejudge as rejudge_plan
 from pagetally.plans import reports as report_ops
 from pagetally.plans import restate as restate_plan
@@ -248,6 +249,13 @@ def hourly_ewma_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series_ops.hourly_ewma_baseline(hourly_requests_by_language(spark, tables_dir))
 
 
+def gap_filled_hourly_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly requests per language, estimated in hours that have no dump lines."""
+    files = _landed(spark, tables_dir).where(is_visible(F.col("file_path"))).select("file_path").distinct()
+    covered = files.select(hour_of_path(F.col("file_path")).alias("hour"))
+    return series_ops.gap_filled_hourly_requests(hourly_requests_by_language(spark, tables_dir), covered)
+
+
 def restate_late_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly language totals that change once late deliveries are counted; the
     changed hours are also replaced in a stored hourly table.
@@ -602,6 +610,19 @@ def daily_page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_plan.read_days(spark, store)
 
 
+def publish_each_hour_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the language report without extra copies of an hour's file; its totals, with the
+    requests that the copies held."""
+    base = _report_base(spark, "hours-once")
+    run, left_out = once_plan.publish_once(spark, jobs_plan.classified_landed(_landed(spark, tables_dir)), base)
+    published = _published_totals(spark, run.path, run.report)
+    return (
+        published.join(left_out, "language", "full_outer")
+        .na.fill(0, ["total_requests", "left_out_requests"])
+        .select("language", "total_requests", "left_out_requests")
+    )
+
+
 # Fraction and seed of the exploration sample of accepted lines.
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20300301

@@ -19,6 +19,9 @@ from pagetally.plans.reports import LANGUAGE_PROJECT_REPORT, LANGUAGE_REPORT, sp
 # Shape of a key in the language-and-project report.
 KEY_LABEL_PATTERN = r"(?s)\ALangProjectKey \[language=(.*), project=(.*)\]\z"
 
+# The last moment that a timestamp can hold in all clients: the end of the year 9999.
+LAST_MILLIS = 253_402_300_799_999
+
 # Number of part files every published report run is written as.
 PART_FILES = 4
 
@@ -38,7 +41,10 @@ def report_history_parse(history: DataFrame) -> DataFrame:
     ).withColumn("report", report)
     parsed = parsed.withColumn(
         "archived_at",
-        F.when(suffix.rlike(r"\A[0-9]+\z"), F.timestamp_millis(suffix.try_cast("bigint"))),
+        F.when(
+            suffix.rlike(r"\A[0-9]+\z") & (suffix.try_cast("bigint") <= LAST_MILLIS),
+            F.timestamp_millis(suffix.try_cast("bigint")),
+        ),
     ).withColumn("_key", key).withColumn("total_requests", total)
     language = F.when(F.col("report") == LANGUAGE_REPORT, F.col("_key")).when(
         labelled, F.regexp_extract(F.col("_key"), KEY_LABEL_PATTERN, 1)
@@ -71,7 +77,7 @@ def archive_run_listing(parsed: DataFrame) -> DataFrame:
         F.count_distinct("path").alias("files"),
         F.count(F.lit(1)).alias("lines"),
     )
-    runs = runs.withColumn("is_current", F.col("archived_at").isNull())
+    runs = runs.withColumn("is_current", F.col("run_dir") == F.col("report"))
     order = Window.partitionBy("report").orderBy(
         F.col("is_current"), F.col("archived_at"), F.col("run_dir")
     )
