@@ -531,9 +531,8 @@ def incremental_ingest_resume(spark: SparkSession, tables_dir: str) -> DataFrame
     delivery is pending; then read the resulting page-view table."""
     table = new_work_dir(spark, "incremental")
     landed = _landed(spark, tables_dir)
-    deliveries = tables.deliveries(spark, tables_dir)
-    ingest_plan.ingest_deliveries(spark, landed, deliveries, table, DELIVERIES_PER_RUN, max_runs=1)
-    ingest_plan.ingest_deliveries(spark, landed, deliveries, table, DELIVERIES_PER_RUN)
+    ingest_plan.ingest_deliveries(spark, landed, table, DELIVERIES_PER_RUN, max_runs=1)
+    ingest_plan.ingest_deliveries(spark, landed, table, DELIVERIES_PER_RUN)
     return ingest_plan.read_ingested_pageviews(spark, table)
 
 

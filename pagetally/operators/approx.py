@@ -1,8 +1,8 @@
 """Cheap estimates over accepted page views, and a reproducible sample.
 
 * distinct pages per language: HyperLogLog++ sketches merged map-side;
-* heavy-hitter pages (at least a share of all requests): page totals from a
-  spilling hash aggregate, kept above the share of the grand total;
+* heavy-hitter pages (at least a share of all requests): each task keeps a bounded
+  number of weighted counters, which name the candidates; only these are then summed;
 * request-count quantiles per project: Greenwald-Khanna sketches
   (``percentile_approx``) merged map-side;
 * a sample where each line is kept with a fixed probability, decided by a hash
@@ -12,11 +12,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.functions.sums import checked_sum
+from pagetally.operators.pages import PAGE
 from pagetally.operators.parse import PARSED_FOLDER_LINES_SQL
+from pagetally.plans.workspace import materialize_small
 
 # Relative standard deviation of the distinct-page estimate (10% is 5 of them).
 DISTINCT_RSD = 0.02
@@ -40,18 +45,53 @@ def approx_distinct_pages_by_language(views: DataFrame, rsd: float = DISTINCT_RS
     )
 
 
-def approx_top_pages(views: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
-    """Pages whose requests reach ``share`` of all requests, with their totals.
+def page_counters(views: DataFrame, capacity: int) -> DataFrame:
+    """At most ``capacity`` pages of each task with a lower bound of their positive requests.
 
-    Totals are summed exactly (so the estimate has no error); the grand total is
-    a scalar subquery over the same page totals.
+    When a task holds more pages, the largest count that has no room is taken off all others
+    (a weighted Misra-Gries summary), so a page is undercounted by at most the sum of what was
+    taken off.  That ``error`` and the exact ``total`` of all requests come in a row without a page.
     """
-    totals = views.groupBy("language", "project", "page_title").agg(
-        checked_sum("request_count").alias("estimated_requests")
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, total, error = None, 0, 0.0
+        for batch in batches:
+            total += sum(batch["request_count"].tolist())
+            rising = batch[batch["request_count"] > 0].astype({"request_count": float})
+            counts = rising.groupby(list(PAGE), sort=False)["request_count"].sum()
+            held = counts if held is None else held.add(counts, fill_value=0)
+            if len(held) > capacity:
+                cut = held.nlargest(capacity + 1).iloc[-1]
+                held, error = held[held > cut] - cut, error + cut
+        if held is not None:
+            yield held.rename("at_least").reset_index()
+        yield pd.DataFrame({"total": [str(total)], "error": [error]})
+
+    schema = "language string, project string, page_title string, at_least double, total string, error double"
+    columns = [x.split()[0] for x in schema.split(", ")]
+    texts = dict.fromkeys([*PAGE, "total"], object)
+    return views.select(*PAGE, "request_count").mapInPandas(
+        lambda batches: (x.reindex(columns=columns).astype(texts) for x in summarize(batches)), schema
     )
-    # The grand total may exceed 64 bits even when every page total fits.
-    grand = totals.agg(F.sum(F.col("estimated_requests").cast("decimal(38,0)")).alias("t")).select("t").scalar()
-    return totals.filter(F.col("estimated_requests").cast("double") >= F.lit(share) * grand.cast("double"))
+
+
+def approx_top_pages(views: DataFrame, share: float = HEAVY_HITTER_SHARE, capacity: int = 10_000) -> DataFrame:
+    """Pages whose requests reach ``share`` of all requests, with their exact totals.
+
+    One pass with bounded memory finds the candidates, a second one sums only these.  Negative
+    counts lower the total of all requests but not the counters' error.  If they lower it so far
+    that the error could hide a page, every page is summed instead.
+    """
+    counters = materialize_small(page_counters(views, capacity))
+    wide = F.sum(F.col("total").cast("decimal(38,0)"))
+    total, error = counters.where("total is not null").agg(wide, F.sum("error")).first()
+    least = share * float(total or 0)
+    if least > 2 * (error or 0):
+        candidates = counters.where("total is null").groupBy(*PAGE).agg(F.sum("at_least").alias("at_least"))
+        candidates = candidates.where(F.col("at_least") >= (least - error) * (1 - 1e-9)).select(*PAGE)
+        views = views.join(candidates, list(PAGE), "left_semi")
+    totals = views.groupBy(*PAGE).agg(checked_sum("request_count").alias("estimated_requests"))
+    return totals.where(F.col("estimated_requests").cast("double") >= least)
 
 
 def approx_request_quantiles_by_project(

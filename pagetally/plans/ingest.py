@@ -19,61 +19,60 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions.lines import parse_error_message
 from pagetally.operators.folder import earliest_copies, visible_landed
-from pagetally.operators.parse import PAGEVIEW_COLUMNS, classify, with_hour
+from pagetally.operators.parse import PAGEVIEW_COLUMNS, accepted, classify, rejected, with_hour
 from pagetally.operators.parse import PARSED_FOLDER_LINES_SQL as _PARSED
 from pagetally.plans.files import FileOps
+from pagetally.plans.workspace import materialize_small
 
 PAGEVIEWS_TABLE = "pageviews"
 REJECTS_TABLE = "rejects"
+_INGESTED = (
+    (
+        "hour_key bigint, file_path string, byte_offset bigint, language string, project string, "
+        "page_title string, request_count bigint, content_size bigint",
+        PAGEVIEWS_TABLE,
+    ),
+    ("file_path string, byte_offset bigint, value string, reason string, message string", REJECTS_TABLE),
+)
 
 
 def ingest_with_rejects(landed: DataFrame, root: str) -> tuple[str, str]:
-    """Write ``<root>/table=pageviews`` (partitioned by hour) and
-    ``<root>/table=rejects`` in one pass; returns both folders.
-
-    Both tables are written by one job as one dataset partitioned by table and
-    hour, so they share a schema: page views leave value, reason and message
-    NULL, rejects leave the typed columns NULL.  ``read_ingested`` returns each
-    with its own columns.
-    """
+    """Write ``<root>/pageviews`` (partitioned by hour) and ``<root>/rejects``; returns both folders."""
     rows = classify(visible_landed(landed)).withColumn(
         "rejected_value", F.when(F.col("reason").isNotNull(), F.col("value"))
     )
-    kept = earliest_copies(rows, [*PAGEVIEW_COLUMNS, "reason", "rejected_value"])
-    # Folders are named by epoch seconds: local times repeat when clocks go back.
-    kept = with_hour(kept).withColumn("hour_key", F.unix_seconds("hour"))
-    accepted = F.col("reason").isNull()
-    out = kept.select(
-        F.when(accepted, F.lit(PAGEVIEWS_TABLE)).otherwise(F.lit(REJECTS_TABLE)).alias("table"),
-        "hour_key",
-        "file_path",
-        "byte_offset",
-        *[F.when(accepted, F.col(c)).alias(c) for c in PAGEVIEW_COLUMNS],
-        F.col("rejected_value").alias("value"),
-        "reason",
-        F.when(~accepted, parse_error_message(F.col("rejected_value"))).alias("message"),
-    )
-    # Rebalance on the partition columns: AQE merges small hours and splits a
-    # hot one, so each hour folder gets a few well-sized files.
-    out.hint("rebalance", "table", "hour_key").write.partitionBy("table", "hour_key").parquet(root)
-    return f"{root}/table={PAGEVIEWS_TABLE}", f"{root}/table={REJECTS_TABLE}"
+    # Kept on the executors' disks for the second table, so that lines are parsed once.
+    kept = earliest_copies(rows, [*PAGEVIEW_COLUMNS, "reason", "rejected_value"]).persist(StorageLevel.DISK_ONLY)
+    pageviews, rejects = f"{root}/{PAGEVIEWS_TABLE}", f"{root}/{REJECTS_TABLE}"
+    try:
+        # Folders are named by epoch seconds: local times repeat when clocks go back.
+        views = with_hour(accepted(kept)).withColumn("hour_key", F.unix_seconds("hour"))
+        # Rebalance on the partition column: AQE merges small hours and splits a
+        # hot one, so each hour folder gets a few well-sized files.
+        views.select("hour_key", "file_path", "byte_offset", *PAGEVIEW_COLUMNS).hint(
+            "rebalance", "hour_key"
+        ).write.partitionBy("hour_key").parquet(pageviews)
+        rejected(kept.withColumn("value", F.col("rejected_value"))).select(
+            "file_path", "byte_offset", "value", "reason", "message"
+        ).write.parquet(rejects)
+    finally:
+        kept.unpersist()
+    return pageviews, rejects
 
 
 def read_ingested(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(page views, rejects) as written by ``ingest_with_rejects``."""
-    data = spark.read.parquet(root).withColumn("hour", F.timestamp_seconds(F.col("hour_key").cast("bigint")))
-    pageviews = data.filter(F.col("table") == PAGEVIEWS_TABLE).select(
-        "file_path", "byte_offset", "hour", *PAGEVIEW_COLUMNS
+    """(page views, rejects) as written by ``ingest_with_rejects``, each with its file's hour."""
+    pageviews, rejects = (spark.read.schema(x).parquet(f"{root}/{y}") for x, y in _INGESTED)
+    hour = F.timestamp_seconds("hour_key")
+    return (
+        pageviews.select("file_path", "byte_offset", hour.alias("hour"), *PAGEVIEW_COLUMNS),
+        with_hour(rejects).select("file_path", "byte_offset", "hour", "value", "reason", "message"),
     )
-    rejects = data.filter(F.col("table") == REJECTS_TABLE).select(
-        "file_path", "byte_offset", "hour", "value", "reason", "message"
-    )
-    return pageviews, rejects
 
 
 _RUNS = "runs"
@@ -108,59 +107,47 @@ def _next_run_number(spark: SparkSession, table: str) -> int:
     return max(numbers, default=0) + 1
 
 
-def pending_deliveries(
-    spark: SparkSession, deliveries: DataFrame, landed: DataFrame, table: str, per_run: int
-) -> DataFrame:
-    """Up to ``per_run`` deliveries with landed lines that no committed run
-    records, oldest first (a deterministic choice).
-
-    Failed deliveries carry no lines and drop out here.
-    """
-    with_lines = landed.select("delivery_id").distinct()
-    pending = deliveries.select("delivery_id", "received_at").join(with_lines, "delivery_id", "left_semi")
-    pending = pending.join(committed_delivery_ids(spark, table), "delivery_id", "left_anti")
-    return pending.orderBy("received_at", "delivery_id").limit(per_run).select("delivery_id")
+def pending_deliveries(spark: SparkSession, landed: DataFrame, table: str) -> DataFrame:
+    """The deliveries with landed lines that no committed run records, and when they landed in microseconds."""
+    with_lines = landed.groupBy("delivery_id").agg(F.unix_micros(F.min("received_at")).alias("landed_at"))
+    return with_lines.join(committed_delivery_ids(spark, table), "delivery_id", "left_anti")
 
 
-def ingest_run(spark: SparkSession, landed: DataFrame, chosen: DataFrame, table: str) -> int:
+def ingest_run(spark: SparkSession, landed: DataFrame, chosen: list[int], table: str) -> int:
     """Ingest the lines of the ``chosen`` deliveries as one committed run.
 
-    The run's rows and its delivery ids are written first and the commit
+    The ids are plain values in the filter, so that Parquet skips the files and row groups
+    of other deliveries.  The run's rows and its delivery ids are written first and the commit
     marker last, so a stop at any point leaves either a committed run or
     folders that readers ignore.  Returns the run number.
     """
     ops = FileOps(spark, table)
     run = _next_run_number(spark, table)
-    ids = chosen.select(F.col("delivery_id").cast("bigint"))
-    batch = landed.select(*_LANDED_COLUMNS).join(ids, "delivery_id", "left_semi")
+    batch = landed.select(*_LANDED_COLUMNS).where(F.col("delivery_id").isin(chosen))
     kept = earliest_copies(classify(visible_landed(batch)), list(_STORED))
     kept.write.parquet(f"{table}/{_RUNS}/run={run:08d}")
+    ids = spark.createDataFrame([(x,) for x in chosen], "delivery_id bigint")
     ids.write.parquet(f"{table}/{_IDS}/run={run:08d}")
-    ops.mkdirs(f"{table}/{_COMMITS}")
-    ops.write_text(f"{table}/{_COMMITS}/{run:08d}.json", json.dumps({"run": run}))
+    ops.write_marker(f"{table}/{_COMMITS}/{run:08d}.json", json.dumps({"run": run}))
     return run
 
 
 def ingest_deliveries(
-    spark: SparkSession,
-    landed: DataFrame,
-    deliveries: DataFrame,
-    table: str,
-    per_run: int,
-    max_runs: int | None = None,
+    spark: SparkSession, landed: DataFrame, table: str, per_run: int, max_runs: int | None = None
 ) -> int:
-    """Make ingest runs of up to ``per_run`` pending deliveries until none remain
+    """Make ingest runs of up to ``per_run`` pending deliveries, oldest first, until none remain
     (or ``max_runs`` runs were made); returns the number of runs made.
 
-    Delivery ids stay in Spark: pending deliveries are found with an anti join
-    against the committed ids and applied with a semi join.
+    The landed table is searched for pending deliveries once; each run then picks its share.
     """
-    made = 0
+    pending, made = materialize_small(pending_deliveries(spark, landed, table)), 0
+    order = F.struct("landed_at", "delivery_id")
     while max_runs is None or made < max_runs:
-        chosen = pending_deliveries(spark, deliveries, landed, table, per_run)
-        if chosen.isEmpty():
+        chosen = pending.orderBy(order).limit(per_run).collect()
+        if not chosen:
             break
-        ingest_run(spark, landed, chosen, table)
+        ingest_run(spark, landed, [x["delivery_id"] for x in chosen], table)
+        pending = pending.where(order > F.struct(*[F.lit(chosen[-1][x]).alias(x) for x in ("landed_at", "delivery_id")]))
         made += 1
     return made
 

@@ -61,16 +61,23 @@ def _with_rejected_value(classified: DataFrame) -> DataFrame:
 
 
 def classified_landed(landed: DataFrame) -> DataFrame:
-    """Folder lines of the landed table, parsed: file_path, byte_offset, CLASSIFIED_COLUMNS."""
+    """Folder lines of the landed table, parsed: file_path, byte_offset, CLASSIFIED_COLUMNS and line.
+
+    The position tells lines apart, so ``line`` is NULL.
+    """
     rows = _with_rejected_value(classify(visible_landed(landed)))
-    return earliest_copies(rows, list(CLASSIFIED_COLUMNS))
+    kept = earliest_copies(rows, list(CLASSIFIED_COLUMNS))
+    return kept.withColumn("line", F.lit(None).cast("bigint"))
 
 
 def classified_files(spark: SparkSession, input_glob: str = DEFAULT_INPUT_GLOB) -> DataFrame:
-    """Lines of the dump files under ``input_glob``, parsed (byte_offset is NULL)."""
-    rows = _with_rejected_value(classify(read_dump_lines(spark, input_glob)))
-    return rows.select(
-        "file_path", F.lit(None).cast("bigint").alias("byte_offset"), *CLASSIFIED_COLUMNS
+    """Lines of the dump files under ``input_glob``, parsed (byte_offset is NULL).
+
+    ``line`` numbers them as they are read, so that a task that runs again gives the same numbers.
+    """
+    lines = read_dump_lines(spark, input_glob).withColumn("line", F.monotonically_increasing_id())
+    return _with_rejected_value(classify(lines)).select(
+        "file_path", F.lit(None).cast("bigint").alias("byte_offset"), *CLASSIFIED_COLUMNS, "line"
     )
 
 
@@ -78,7 +85,7 @@ def snapshot_rows(classified: DataFrame) -> DataFrame:
     """Pair totals and rejected lines of one pass over the input, told apart by ``part``.
 
     One aggregate makes both: accepted lines are summed by language and project, and each
-    rejected line is a group of its own, numbered so that equal lines stay apart.
+    rejected line is a group of its own, told apart by its position or number.
     """
     accepted = F.col("reason").isNull()
     totals = [F.when(accepted, F.col(c)).alias(c) for c in ("language", "project", "request_count")]
@@ -88,7 +95,7 @@ def snapshot_rows(classified: DataFrame) -> DataFrame:
         *rejects,
         F.col("rejected_value").alias("value"),
         "reason",
-        F.when(~accepted, F.monotonically_increasing_id()).alias("line"),
+        F.when(~accepted, F.col("line")).alias("line"),
     )
     keys = ["language", "project", "file_path", "byte_offset", "value", "reason", "line"]
     return totals_by(lines, keys).select(

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetally import entrypoints as jobs
+from pagetally.operators.approx import approx_top_pages
 from pagetally.operators.profiles import forecast_next_day
 from pagetally.operators.titles import nfc, percent_decoded
 
@@ -141,6 +142,21 @@ def test_top_pages_hold_every_heavy_hitter(spark, tables):
     assert not (got & low)
 
 
+@pytest.mark.parametrize("capacity", [10, 300, 10_000])
+@pytest.mark.parametrize("negative", [0, 4_000, 60_000])
+def test_heavy_pages_with_few_counters_and_negative_counts(spark, capacity, negative):
+    """Made-up counts; with many negative ones the counters' error could hide pages."""
+    counts = [(f"P{i % 2000}", 1 + i % 7) for i in range(20_000)] + [("Heavy", 900), ("Falls", 5000), ("Falls", -4990)]
+    counts += [("Below", -negative)] * bool(negative)
+    views = spark.createDataFrame([("en", "WIKIPEDIA", *x) for x in counts], "language string, project string, page_title string, request_count long")
+    totals = {}
+    for page, n in counts:
+        totals[page] = totals.get(page, 0) + n
+    want = {k: v for k, v in totals.items() if v >= 0.01 * sum(totals.values())}
+    found = approx_top_pages(views.repartition(6), share=0.01, capacity=capacity).collect()
+    assert {x.page_title: x.estimated_requests for x in found} == want
+
+
 def made_up_hours(spark, days, total, last_hours=24):
     """Hourly totals of languages over some days, of which the last may be cut short."""
     start = datetime(2031, 5, 1, tzinfo=timezone.utc)

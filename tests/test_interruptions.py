@@ -5,8 +5,10 @@ import os
 import pytest
 
 from pagetally import entrypoints as jobs
-from pagetally.plans import publish, store
+from pagetally.operators.parse import PAGEVIEW_COLUMNS
+from pagetally.plans import ingest, publish, store
 from pagetally.plans.files import FileOps
+from pagetally.sources.tables import landed_lines
 
 
 @pytest.mark.parametrize("throws", [True, False])
@@ -49,6 +51,30 @@ def test_store_update_can_be_retried_after_a_stop(spark, scratch, monkeypatch):
     assert [x["total_requests"] for x in store.current_totals(spark, scratch).collect()] == [10]
 
 
+def test_store_stopped_within_a_marker_stays_readable(spark, scratch, monkeypatch):
+    totals = spark.createDataFrame([("en", 5)], "language string, total_requests bigint")
+    store.initialize(spark, scratch, totals)
+    write_text = FileOps.write_text
+
+    def cut_off(self, path, text):
+        write_text(self, path, text[:3])
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(FileOps, "write_text", cut_off)
+        with pytest.raises(OSError):
+            store.upsert_batch(spark, scratch, totals, "day")
+    assert [x["total_requests"] for x in store.current_totals(spark, scratch).collect()] == [5]
+    assert store.upsert_batch(spark, scratch, totals, "day")
+
+
+def test_stored_page_views_and_rejects_hold_their_own_columns(spark, sf0001, scratch):
+    folders = ingest.ingest_with_rejects(landed_lines(spark, sf0001), scratch)
+    views, rejects = (spark.read.parquet(x).columns for x in folders)
+    assert views == ["file_path", "byte_offset", *PAGEVIEW_COLUMNS, "hour_key"]
+    assert rejects == ["file_path", "byte_offset", "value", "reason", "message"]
+
+
 def test_streaming_reads_a_table_of_part_files(spark, sf0001, scratch):
     lines = spark.read.parquet(f"{sf0001}/pagecount_lines.parquet")
     lines.repartition(4).write.parquet(f"{scratch}/pagecount_lines.parquet")

@@ -94,6 +94,18 @@ def test_batches_in_any_order_give_the_totals_of_one(spark, landed, scratch, tal
     assert got == want and want
 
 
+def test_a_long_stream_reads_few_folders(spark, landed, scratch):
+    """Made-up deliveries, one batch each; a copy that landed first comes last."""
+    state, tally_of = os.path.join(scratch, "state"), stream_jobs.LANGUAGE_TOTALS
+    rows = [(i, f"/in/pagecounts-203003{1 + i % 3:02d}-000000.gz", i, "en A 1 1", T0 + dt.timedelta(hours=i)) for i in range(1, 9)]
+    rows.append((0, rows[0][1], 1, "de A 5 1", T0))
+    for at, row in enumerate(rows):
+        tally.process_batch(spark, spark.createDataFrame([row], SCHEMA), at, state, tally_of)
+        assert len(tally._live_folders(spark, state)) < 2 * tally.MERGED
+    assert [size for _, size in tally._live_folders(spark, state)] == [4, 4, 1]
+    assert sorted(map(tuple, tally.latest_totals(spark, state, tally_of).collect())) == [("de", 5), ("en", 7)]
+
+
 def test_late_lines_are_counted_not_added(spark, landed, scratch):
     state = os.path.join(scratch, "state")
     late_row = [(6, "/in/pagecounts-20300301-000000.gz", 40, "en Late 50 1", T0 + dt.timedelta(hours=26))]
@@ -107,16 +119,12 @@ def test_late_lines_are_counted_not_added(spark, landed, scratch):
 
 
 def test_incremental_ingest_with_a_crashed_run(spark, landed, scratch):
-    deliveries = spark.createDataFrame(
-        [(i, "/in/x", T0 + dt.timedelta(hours=i), 1, "complete") for i in range(1, 8)],
-        "delivery_id bigint, file_path string, received_at timestamp, line_count bigint, status string",
-    )
     table = os.path.join(scratch, "table")
-    ingest.ingest_deliveries(spark, landed, deliveries, table, per_run=2, max_runs=1)
+    ingest.ingest_deliveries(spark, landed, table, per_run=2, max_runs=1)
     # A run that wrote its rows but stopped before its commit marker.
     landed.filter(F.col("delivery_id") == 3).write.parquet(f"{table}/runs/run=00000099")
-    ingest.ingest_deliveries(spark, landed, deliveries, table, per_run=2)
-    assert ingest.ingest_deliveries(spark, landed, deliveries, table, per_run=2) == 0
+    ingest.ingest_deliveries(spark, landed, table, per_run=2)
+    assert ingest.ingest_deliveries(spark, landed, table, per_run=2) == 0
     got = sorted(map(tuple, ingest.read_ingested_pageviews(spark, table).collect()))
     want = sorted(map(tuple, pageviews(landed).collect()))
     assert got == want
