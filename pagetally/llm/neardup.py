@@ -10,10 +10,15 @@ Only classes are wanted, not all pairs.  So equal sets are joined first.  Then e
 documents are compared with one of their own (in large nodes with several), and those found
 similar count as one class; after that only documents of different classes are compared.  A
 group of copies thus costs work in proportion to its size.
+
+Documents of a node meet inside one task.  First their signatures tell which of them may have
+a partner.  Then only these bring their texts, and only links that join classes leave the task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +30,7 @@ from pagetally.llm.words import mixed, shingle_sets
 
 POSITIONS = 128
 PIVOTS = 8
+BLOCK = 256
 NAMES = 1 << 20
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 1 << 32, (POSITIONS, 1), dtype=np.uint32) | np.uint32(1)
@@ -126,23 +132,28 @@ def _likely(percent: int):
     return sizes & (F.arrow_udf(_agreement, "double")("x.brief", "y.brief") >= floor)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity.
+def named_texts(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """(doc_id, text), stored, of the documents in ids (doc_id).
 
-    Most texts that no pair names are left out before any shuffle, by a hash of their ids: it has
+    Most other texts are left out before any shuffle, by a hash of their ids: it has
     at most NAMES values, so that the named ones fit into a broadcast whatever the input.
     """
-    pairs = stored(pairs, "pairs")
-    named = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
+    ids = ids.distinct()
     name = F.pmod(F.xxhash64("doc_id"), F.lit(NAMES)).alias("name")
-    texts = stored(
+    return stored(
         texts.select("doc_id", "text", name)
-        .join(F.broadcast(named.select(name).distinct()), "name", "left_semi")
-        .join(named, "doc_id", "left_semi")
+        .join(F.broadcast(ids.select(name).distinct()), "name", "left_semi")
+        .join(ids, "doc_id", "left_semi")
         .select("doc_id", "text"),
-        "paired-texts",
+        "named-texts",
     )
 
+
+def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the similarity."""
+    pairs = stored(pairs, "pairs")
+    texts = named_texts(pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")), texts)
+
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for a, b in zip(shingle_sets(left, width), shingle_sets(right, width), strict=True):
@@ -158,6 +169,107 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     )
 
 
+def in_cells(nodes: DataFrame) -> DataFrame:
+    """nodes (node, n, doc_id, ...) dealt into cells of few documents, in which any two of a node meet.
+
+    A node of more than about BLOCK documents is split into blocks, with a cell for every two
+    of them: a document is copied once for each block of its node, and never paired by Spark.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    spread = nodes.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
+    cell = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
+    return spread.withColumn("cell", cell).drop("node", "n", "own", "other")
+
+
+def each_cell(rows: DataFrame, compare, schema: str) -> DataFrame:
+    """What `compare` makes of the rows of each cell, which it gets as one Arrow table."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if kept is None else pa.concat_tables([kept, table])
+            cells = table["cell"].to_numpy()
+            edges = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist()]
+            yield from compared(table, edges)
+            kept = table.slice(edges[-1])  # its cell may go on in the next batch
+        if kept is not None and len(kept):
+            yield from compared(kept, [0, len(kept)])
+
+    def compared(table: pa.Table, edges: list[int]) -> Iterator[pa.RecordBatch]:
+        table = table.combine_chunks()
+        found = [compare(table.slice(a, b - a)) for a, b in zip(edges, edges[1:]) if b - a > 1]
+        found = [x for x in found if len(x)]
+        if found:
+            yield from pa.concat_tables(found).combine_chunks().to_batches()
+
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, schema)
+
+
+def likely_members(percent: int):
+    """The documents of a cell that may reach the similarity with one of another class.
+
+    Judged by their sizes and signatures, whose agreement may lie four standard deviations
+    below the threshold.
+    """
+    least = percent / 100
+    floor = least - 4 * (least * (1 - least) / POSITIONS) ** 0.5
+
+    def members(cell: pa.Table) -> pa.Table:
+        classes, sizes = cell["class"].to_numpy(), cell["n_shingles"].to_numpy()
+        briefs = _rows(cell["brief"].combine_chunks(), np.uint8)
+        found = np.zeros(len(cell), bool)
+        step = max(1, (1 << 22) // (len(cell) * POSITIONS))
+        for low in range(0, len(cell), step):
+            own = slice(low, low + step)
+            near = (briefs[own, None, :] == briefs[None, :, :]).mean(axis=2) >= floor
+            near &= classes[own, None] != classes
+            near &= np.minimum(sizes[own, None], sizes) * 100 >= np.maximum(sizes[own, None], sizes) * percent
+            found[own] = near.any(axis=1)
+        return cell.select(["cell", "doc_id", "class"]).filter(pa.array(found))
+
+    return members
+
+
+def common_shingles(sets: list[np.ndarray], columns: int = 1 << 13) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    column = (np.cumsum(shared) - 1)[place]
+    owner, column = owner[shared[place]], column[shared[place]]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for low in range(0, int(shared.sum()), columns):
+        part = (column >= low) & (column < low + columns)
+        held = np.zeros((len(sets), min(columns, int(shared.sum()) - low)), np.float32)
+        held[owner[part], column[part] - low] = 1
+        common += (held @ held.T).astype(np.int64)
+    return common
+
+
+def joining_links(width: int, percent: int):
+    """Links (a, b) between documents of a cell that join different classes, confirmed on full sets.
+
+    Of many links between two classes, only one is returned.
+    """
+
+    def links(cell: pa.Table) -> pa.Table:
+        ids, classes = cell["doc_id"].to_numpy(), cell["class"].to_numpy().copy()
+        sets = list(shingle_sets(cell["text"].combine_chunks(), width))
+        sizes, common = np.array([len(x) for x in sets]), common_shingles(sets)
+        similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
+        found = []
+        for i in range(len(ids)):
+            others = np.flatnonzero(similar[i] & (classes != classes[i]))
+            for joined, first in zip(*np.unique(classes[others], return_index=True), strict=True):
+                found.append((ids[i], ids[others[first]]))
+                classes[classes == joined] = classes[i]
+        return pa.table({k: pa.array([x[j] for x in found], pa.int64()) for j, k in enumerate("ab")})
+
+    return links
+
+
 def pivot_pairs(level: DataFrame, small: int) -> DataFrame:
     """(a, b) of each document and the pivots of its nodes: the smallest id, or in nodes of more
     than `small` documents PIVOTS random ones."""
@@ -213,26 +325,22 @@ def similar_documents(
     level = level.join(classes, F.col("doc_id") == F.col("id"), "left").select(
         "node", "doc_id", F.coalesce("component_id", "doc_id").alias("class")
     )
-    candidates = None
+    likely = None
     for at in range(1, depth + 1):
         mixed_nodes = (
             level.groupBy("node", "class")
             .agg(F.count("*").alias("n"))
             .groupBy("node")
-            .agg(F.sum("n").alias("n"), F.max_by("class", "n").alias("main"), F.count("*").alias("classes"))
+            .agg(F.sum("n").alias("n"), F.count("*").alias("classes"))
             .where("classes > 1")
+            .drop("classes")
         )
         level = stored(level.join(mixed_nodes, "node"), "open-nodes")
         ready = level if at == depth else level.where(F.col("n") <= small)
-        ready = ready.join(brief, "doc_id")
-        pairs = (
-            ready.where(F.col("class") != F.col("main")).alias("x")
-            .join(ready.alias("y"), F.col("x.node") == F.col("y.node"))
-            .where("x.class != y.class and (y.class = y.main or x.doc_id > y.doc_id)")
-            .where(_likely(percent))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+        members = each_cell(
+            in_cells(ready.join(brief, "doc_id")), likely_members(percent), "cell long, doc_id long, class long"
         )
-        candidates = pairs if candidates is None else candidates.unionAll(pairs)
+        likely = members if likely is None else likely.unionAll(members)
         large = level.where(F.col("n") > small)
         if at == depth or large.isEmpty():
             break
@@ -242,7 +350,9 @@ def similar_documents(
             ),
             "nodes",
         )
-    more = confirmed(candidates.distinct(), docs, width, percent)
+    likely = stored(likely, "likely-members")
+    texts = named_texts(likely.select("doc_id"), docs)
+    more = each_cell(likely.join(texts, "doc_id"), joining_links(width, percent), "a long, b long")
     classes = connected_components(links.unionAll(more))
 
     found = sketched.select("doc_id", *keys).join(
