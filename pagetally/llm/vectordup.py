@@ -113,14 +113,12 @@ def rows_between(units: DataFrame, low: np.ndarray, high: np.ndarray, passes: ra
 def passes_needed(
     units: DataFrame, rows: int, window: int, cosine: float, recall: float, probes: int = 2048, step: int = 16
 ) -> int | None:
-    """Passes after which this share of pairs at the threshold has met in a window.
+    """Passes after which this share of pairs at the threshold has met in a window, `step` at least.
 
-    None if all pairs of rows are compared with less work.  Half a window must do for a
-    probe, since windows end where the sorted rows are divided among tasks.
+    None if vectors are so crowded that comparing all pairs takes less work.  Half a window must
+    do for a probe, since windows end where the sorted rows are divided among tasks.
     """
-    most = rows // (4 * window)
-    if most < step:
-        return None
+    most = max(4 * step, rows // (4 * window))
     drawn, made = probe_pairs(units, cosine, probes)
     met = np.zeros(len(drawn), bool)
     for first in range(0, most, step):
@@ -129,8 +127,8 @@ def passes_needed(
         near = rows_between(units, np.minimum(a, b), np.maximum(a, b), passes) <= window // 2
         for k, own in zip(passes, near.T, strict=True):
             met |= own
-            if met.mean() >= recall:
-                return k + 1
+            if not len(met) or met.mean() >= recall:
+                return max(step, k + 1)
     return None
 
 
@@ -264,11 +262,13 @@ def linked_counts(members: DataFrame, cosine: float, block: int = 2048) -> DataF
 
 
 def similar_vectors(
-    vectors: DataFrame, cosine: float = 0.9, window: int = 1024, recall: float = 0.999
+    vectors: DataFrame, cosine: float = 0.9, window: int = 256, recall: float = 0.99
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of vectors.
 
-    Vectors that are null or zero, or hold null or non-finite components, link with nothing;
+    recall is the share of pairs exactly at the threshold that the passes compare; closer pairs
+    are found nearly always, and groups hold together by any of their links.  Vectors that are
+    null or zero, or hold null or non-finite components, link with nothing;
     they are groups of their own and kept.  A row without an id is kept, in no group.
     """
     units = stored(unit_vectors(vectors), "unit-vectors")
