@@ -31,7 +31,7 @@ BUCKETS = 2048
 FEATURES = 6
 END = np.int64(0x5E17 * ENDINGS)
 _MARK = np.isin(np.arange(256), np.frombuffer(b".,;:!?)\"'", np.uint8))
-_CHUNK = 8192
+_CHUNK = 32_768
 
 
 def token_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -181,6 +181,7 @@ def train_on(weights: Weights, prior: np.ndarray, buckets: np.ndarray, slots: np
 def trained(docs: DataFrame, words, rounds: int = 2, parts: int = 32) -> Weights:
     """Weights averaged over the tasks' own, by their numbers of tokens, after each round.
 
+    Each round takes other documents, and all of them take every document once.
     Tables are cut into parts of rows, so that no task adds up more than one part.
     """
     weights = Weights.empty()
@@ -193,7 +194,7 @@ def trained(docs: DataFrame, words, rounds: int = 2, parts: int = 32) -> Weights
             for texts in (x for b in batches for x in portions(pa.array(b["text"], pa.string()))):
                 codes, ranges = token_codes(texts)
                 slots = known.slots(codes)
-                train_on(own, known.weights, features(codes, slots, ranges), slots, 0.5 / (turn + 1))
+                train_on(own, known.weights, features(codes, slots, ranges), slots, 1.0 / (turn + 1))
                 seen += len(codes)
             if seen:
                 for name, table in enumerate(own):
@@ -209,7 +210,8 @@ def trained(docs: DataFrame, words, rounds: int = 2, parts: int = 32) -> Weights
             return rows[["table", "part"]].head(1).assign(values=[mean.tobytes()])
 
         rows = (
-            docs.select("text")
+            docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
+            .select("text")
             .mapInPandas(learn, "table int, part int, seen long, values binary")
             .groupBy("table", "part")
             .applyInPandas(average, "table int, part int, values binary")
