@@ -266,9 +266,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     own = {"text": text, "n_chars": F.length(text).cast("long")}
     whole = F.col("size") == F.col("span.words")
     order = F.xxhash64(F.coalesce("row.doc_id", "number"), "span.first", "span.pass")
+    # Made up in full before the shuffle, which then moves no more of a cut text than is taken.
+    made = rows.withColumn(
+        "piece", cut(F.when(whole, "").otherwise(F.col("row.text")), "span.first", "span.words")
+    ).select(
+        F.struct(*(own.get(x, F.col("row")[x]).alias(x) for x in docs.columns)).alias("row"),
+        F.col("span.shard").alias("shard"),
+        order.alias("order"),
+    )
     return (
-        rows.withColumn("piece", cut(F.when(whole, "").otherwise(F.col("row.text")), "span.first", "span.words"))
-        .repartition("span.shard", F.shiftright(order, 59))
-        .sortWithinPartitions("span.shard", order)
-        .select(*(own.get(x, F.col("row")[x]).alias(x) for x in docs.columns))
+        made.repartition("shard", F.shiftright("order", 59)).sortWithinPartitions("shard", "order").select("row.*")
     )
