@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pagetally.plans.workspace import new_work_dir
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, codec: str = "snappy") -> DataFrame:
     """Write df as Parquet in the shared checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor costs a read of the stored rows, not
     another run of the steps that made them.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -24,4 +24,5 @@ def numbered(df: DataFrame, label: str) -> DataFrame:
 
     Ids may repeat or be missing; the numbers tell such rows apart.
     """
-    return stored(df.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), label)
+    rows = df.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
+    return stored(rows, label, codec="zstd")  # whole texts, so a smaller copy is worth the time
