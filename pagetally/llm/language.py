@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.llm.sampling import bounded_sample, hash_part
+from pagetally.llm.sampling import even_sample, hash_part
 from pagetally.llm.words import LOWER, SPACE, text_bytes
 
 UNDETERMINED = "und"
@@ -62,18 +62,21 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def trained(
-    inputs: np.ndarray, labels: np.ndarray, classes: int, width: int = 16, epochs: int = 30
+    inputs: np.ndarray, labels: np.ndarray, taught: np.ndarray, classes: int, width: int = 16, epochs: int = 30
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each bucket's logits and the biases, by gradient steps on 32 texts at a time."""
+    """Each bucket's logits and the biases, by gradient steps on 32 of the taught rows at a time.
+
+    inputs may be of half precision: only the texts of a step are widened.
+    """
     random = np.random.default_rng(0)
     embeddings = random.normal(0, 0.1, (inputs.shape[1], width)).astype(np.float32)
     output, bias = np.zeros((width, classes), np.float32), np.zeros(classes, np.float32)
     wanted = np.eye(classes, dtype=np.float32)[labels]
     for epoch in range(epochs):
         rate = 1 - epoch / epochs
-        order = random.permutation(len(inputs))
+        order = random.permutation(taught)
         for rows in np.split(order, range(32, len(order), 32)):
-            x = inputs[rows]
+            x = inputs[rows].astype(np.float32)
             hidden = x @ embeddings
             error = (softmax(hidden @ output + bias) - wanted[rows]) / len(rows)
             back = x.T @ (error @ output.T)
@@ -88,6 +91,7 @@ def fit_languages(
 ) -> LanguageModel:
     """A model learned from the text and lang of at most about max_rows documents.
 
+    They are drawn evenly from the languages, so that a rare one is learned too.
     Documents without lang teach nothing, nor do those whose id hashes to part
     held_out_part[0] of held_out_part[1].  Every fifth text only serves to calibrate.
     """
@@ -95,7 +99,7 @@ def fit_languages(
     known = docs.select("doc_id", "lang").where(
         F.col("lang").isNotNull() & (hash_part("doc_id", parts) != part)
     )
-    sample = bounded_sample(known, "doc_id", max_rows).select("doc_id").distinct()
+    sample = even_sample(known, "doc_id", "lang", max_rows).select("doc_id").distinct()
     rows = (
         docs.select("doc_id", "text", "lang")
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -107,13 +111,13 @@ def fit_languages(
     languages = sorted(rows["lang"].unique())
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 0.0)
-    inputs = np.stack([np.frombuffer(x, "<f2") for x in rows["subwords"]]).astype(np.float32)
+    inputs = np.stack([np.frombuffer(x, "<f2") for x in rows.pop("subwords")])
     labels = rows["lang"].map(languages.index).to_numpy()
     apart = np.arange(len(rows)) % 5 == 4
-    logits, bias = trained(inputs[~apart], labels[~apart], len(languages))
+    logits, bias = trained(inputs, labels, np.flatnonzero(~apart), len(languages))
     if not apart.any():
         return LanguageModel(languages, logits, bias, 0.0)
-    raw, own = inputs[apart] @ logits + bias, (np.arange(apart.sum()), labels[apart])
+    raw, own = inputs[apart].astype(np.float32) @ logits + bias, (np.arange(apart.sum()), labels[apart])
     scales = np.geomspace(0.1, 10, 60)
     scale = min(scales, key=lambda s: -np.log(softmax(raw * s)[own] + 1e-12).sum())
     reject_below = min(0.5, float(np.quantile(softmax(raw * scale)[own], 0.001)))

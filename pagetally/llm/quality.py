@@ -120,7 +120,7 @@ def lasso_logistic(
 ) -> tuple[float, np.ndarray]:
     """Intercept and weights of a logistic model, by accelerated proximal gradient steps."""
     n, width = inputs.shape
-    rate = 4.0 / max(1.0, (inputs**2).sum(axis=1).mean() + 1)
+    rate = 4.0 / max(1.0, np.einsum("ij,ij->", inputs, inputs) / n + 1)
     weights = ahead = np.zeros(width)
     bias = ahead_bias = float(np.log((labels.mean() + 1e-3) / (1 - labels.mean() + 1e-3)))
     momentum = 1.0
