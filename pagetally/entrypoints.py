@@ -19,14 +19,18 @@ from pagetally.operators import approx as approx_ops
 from pagetally.operators import audits as audit_ops
 from pagetally.operators import folder as folder_ops
 from pagetally.operators import history as history_ops
+from pagetally.operators import misspellings as misspelling_ops
 from pagetally.operators import pages as page_ops
 from pagetally.operators import parse as parse_ops
 from pagetally.operators import profiles as profile_ops
+from pagetally.operators import respaced as respaced_ops
 from pagetally.operators import timeseries as series_ops
 from pagetally.operators import titles as title_ops
 from pagetally.operators import totals as totals_ops
 from pagetally.plans.files import FileOps
 from pagetally.plans import backfill as backfill_plan
+from pagetally.plans import changes as change_plan
+from pagetally.plans import contents as content_plan
 from pagetally.plans import daily as daily_plan
 from pagetally.plans import dimension as dimension_plan
 from pagetally.plans import ingest as ingest_plan
@@ -35,6 +39,7 @@ from pagetally.plans import once as once_plan
 from pagetally.plans import rejudge as rejudge_plan
 from pagetally.plans import reports as report_ops
 from pagetally.plans import restate as restate_plan
+from pagetally.plans import sites as site_plan
 from pagetally.plans import store as store_plan
 from pagetally.plans import versions as version_plan
 from pagetally.plans import withdraw as withdraw_plan
@@ -660,6 +665,51 @@ def decoded_title_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def requests_by_namespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's requests split into articles and other kinds of pages."""
+    return title_ops.requests_by_namespace(decoded_title_totals(spark, tables_dir))
+
+
+def misspelled_title_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages one character away from a page of the same site that is requested far more often."""
+    return misspelling_ops.misspelled_titles(decoded_title_totals(spark, tables_dir))
+
+
+def pages_covering_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of a language's busiest pages cover 50, 90 and 99 percent of its requests."""
+    return page_ops.pages_covering_traffic(
+        _views(spark, tables_dir, ["language", "project", "page_title", "request_count"])
+    )
+
+
+def restate_spaced_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's requests if spaces inside titles belonged to the title."""
+    return respaced_ops.restate_spaced_titles(_landed(spark, tables_dir))
+
+
+def repeated_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of files that share at least half of the smaller one's lines."""
+    work = new_work_dir(spark, "file-contents")
+    return content_plan.repeated_contents(spark, scan_visible_lines(spark, tables_dir), work)
+
+
+def hourly_totals_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the landed lines to a store in three runs; every version of the hourly language totals."""
+    store = new_work_dir(spark, "totals-history")
+    landed, received = _landed(spark, tables_dir), F.col("received_at")
+    second, third = utc_instant(*WEEK2_START), utc_instant(*RESTATE_CUTOFF)
+    for since_last in (received < second, (received >= second) & (received < third), received >= third):
+        change_plan.add_landed(spark, landed.where(since_last), store)
+    return change_plan.read_history(spark, store)
+
+
+def split_dumps_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the dumps' lines apart for each language and project; what each site holds."""
+    store = new_work_dir(spark, "sites")
+    site_plan.split_by_site(spark, _landed(spark, tables_dir), store)
+    return site_plan.site_summaries(spark, store)
+
+
 def title_unicode_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages whose raw titles differ only in Unicode composition."""
     return title_ops.title_unicode_variants(

@@ -9,6 +9,8 @@ shuffle, so a language with millions of pages ships only k rows per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,6 +95,43 @@ def top_pages_by_language(views: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def pages_covering_traffic(views: DataFrame, shares: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """How many of a language's busiest pages cover each share (in percent) of its requests.
+
+    Pages with the same total are counted together first.  A language with S requests has
+    fewer than sqrt(2 S) different totals, so its running sums stay small however many
+    pages it has.
+    """
+    wide = "decimal(38,0)"
+    levels = (
+        page_totals(views)
+        .where("total_requests > 0")
+        .groupBy("language", F.col("total_requests").cast(wide).alias("total"))
+        .agg(F.count(F.lit(1)).alias("pages"))
+    )
+    language = Window.partitionBy("language")
+    busier = language.orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, -1)
+    held = (F.col("total") * F.col("pages")).cast(wide)
+    steps = levels.select(
+        "language",
+        "total",
+        held.alias("held"),
+        F.coalesce(F.sum(held).over(busier), F.lit(0).cast(wide)).alias("before"),
+        F.coalesce(F.sum("pages").over(busier), F.lit(0)).alias("pages_before"),
+        F.sum(held).over(language).alias("all_requests"),
+        F.sum("pages").over(language).alias("all_pages"),
+    ).withColumn("share_percent", F.explode(F.array(*map(F.lit, shares))))
+    # Hundredths of requests still missing before this level, and what one of its pages adds.
+    missing = F.expr("cast(share_percent * all_requests - 100 * before as decimal(38,0))")
+    reached = steps.withColumn("missing", missing).where("missing > 0 and missing <= 100 * held")
+    return reached.select(
+        "language",
+        "share_percent",
+        F.expr("pages_before + (missing + 100 * total - 1) div (100 * total)").alias("pages_needed"),
+        "all_pages",
+    )
+
+
 def top_languages(language_totals: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` languages by requests, ranked (ties broken by language bytes).
 
@@ -175,3 +214,20 @@ TOP_LANGUAGES_SQL = PARSED_FOLDER_LINES_SQL + """
 )
 SELECT CAST(rank AS INT) AS rank, language, total_requests FROM ranked WHERE rank <= 20
 """
+
+PAGES_COVERING_TRAFFIC_SQL = PARSED_FOLDER_LINES_SQL + """
+, totals AS (
+  SELECT language, project, page_title, SUM(request_count) AS total
+  FROM pageviews GROUP BY ALL HAVING SUM(request_count) > 0
+), running AS (
+  SELECT language, SUM(total) OVER busiest AS covered, row_number() OVER busiest AS pages,
+         SUM(total) OVER (PARTITION BY language) AS all_requests,
+         COUNT(*) OVER (PARTITION BY language) AS all_pages
+  FROM totals
+  WINDOW busiest AS (PARTITION BY language ORDER BY total DESC, project, page_title
+                     ROWS UNBOUNDED PRECEDING)
+)
+SELECT language, CAST(share AS INT) AS share_percent, MIN(pages) AS pages_needed, MIN(all_pages) AS all_pages
+FROM running, (SELECT unnest([50, 90, 99]) AS share)
+WHERE 100 * covered >= share * all_requests GROUP BY language, share
+"""

@@ -12,6 +12,7 @@ Unicode normalization.
 from __future__ import annotations
 
 import unicodedata
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -69,6 +70,32 @@ def decoded_title_totals(views: DataFrame) -> DataFrame:
     )
 
 
+# Namespaces that sites in every language know by these English names.
+NAMESPACES = (
+    "Media", "Special", "Talk", "User", "User_talk", "Project", "Project_talk", "File", "File_talk", "MediaWiki",
+    "MediaWiki_talk", "Template", "Template_talk", "Help", "Help_talk", "Category", "Category_talk", "Portal",
+    "Portal_talk",
+)
+ARTICLE = "Article"
+
+
+def namespace_of(title: str) -> Column:
+    """The namespace that a title names before its first colon, or Article.
+
+    Only ASCII letters match in either case, and a space counts as an underscore.
+    """
+    named = F.translate(F.substring_index(title, ":", 1), f"{ascii_uppercase} ", f"{ascii_lowercase}_")
+    known = F.create_map(*(F.lit(x) for name in NAMESPACES for x in (name.lower(), name)))
+    return F.coalesce(F.when(F.contains(F.col(title), F.lit(":")), F.try_element_at(known, named)), F.lit(ARTICLE))
+
+
+def requests_by_namespace(decoded: DataFrame) -> DataFrame:
+    """Titles and requests of every site's namespaces, from its decoded title totals."""
+    return decoded.groupBy("language", "project", namespace_of("decoded_title").alias("namespace")).agg(
+        F.count(F.lit(1)).alias("titles"), checked_sum("total_requests").alias("total_requests")
+    )
+
+
 def title_unicode_variants(views: DataFrame) -> DataFrame:
     """Pages whose raw titles differ only in Unicode composition (same NFC form)."""
     pages = _per_raw_title(views)
@@ -83,8 +110,42 @@ def title_unicode_variants(views: DataFrame) -> DataFrame:
     return grouped.filter(F.size("variants") > 1)
 
 
-# Reference SQL (DuckDB dialect) for the composition variants; tests compare it
-# with the DataFrame job.
+# Reference SQL (DuckDB dialect) for the title views; tests compare it with the DataFrame jobs.
+DECODED_TITLES_SQL_CTE = PARSED_FOLDER_LINES_SQL + r"""
+, raw_pages AS (
+  SELECT language, project, page_title, SUM(request_count) AS requests FROM pageviews GROUP BY ALL
+), hexed AS (
+  SELECT *, CASE WHEN NOT regexp_matches(page_title, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+    THEN array_to_string(list_transform(string_split(page_title, '%'), lambda part, i:
+           CASE WHEN i = 1 THEN hex(encode(part))
+                ELSE substr(part, 1, 2) || hex(encode(substr(part, 3))) END), '') END AS digits
+  FROM raw_pages
+), decoded_totals AS (
+  SELECT language, project, coalesce(TRY(decode(unhex(digits))), page_title) AS decoded_title,
+         CAST(SUM(requests) AS BIGINT) AS total_requests, COUNT(*) AS raw_titles
+  FROM hexed GROUP BY ALL
+)
+"""
+
+DECODED_TITLE_TOTALS_SQL = DECODED_TITLES_SQL_CTE + """
+SELECT language, project, decoded_title, total_requests, raw_titles FROM decoded_totals
+"""
+
+REQUESTS_BY_NAMESPACE_SQL = DECODED_TITLES_SQL_CTE + """
+, names AS (
+  SELECT unnest(['Media', 'Special', 'Talk', 'User', 'User_talk', 'Project', 'Project_talk', 'File', 'File_talk',
+                 'MediaWiki', 'MediaWiki_talk', 'Template', 'Template_talk', 'Help', 'Help_talk', 'Category',
+                 'Category_talk', 'Portal', 'Portal_talk']) AS name
+)
+SELECT language, project, coalesce(name, 'Article') AS namespace, COUNT(*) AS titles,
+       CAST(SUM(total_requests) AS BIGINT) AS total_requests
+FROM decoded_totals LEFT JOIN names
+  ON contains(decoded_title, ':')
+ AND translate(split_part(decoded_title, ':', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ ', 'abcdefghijklmnopqrstuvwxyz_')
+     = lower(name)
+GROUP BY ALL
+"""
+
 TITLE_UNICODE_VARIANTS_SQL = PARSED_FOLDER_LINES_SQL + """
 , pages AS (
   SELECT language, project, page_title, SUM(request_count) AS requests FROM pageviews GROUP BY ALL
