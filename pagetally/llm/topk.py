@@ -2,9 +2,9 @@
 
 A score is the sum of partial scores over a few lists, each of which covers some of the
 components.  First, every list gives its best entries, and the k-th best full score among
-them is a safe cutoff.  With m lists, a vector that reaches the cutoff must reach an m-th
-of it in at least one list; so the second phase collects only such entries.  The third
-resolves their remaining partial scores exactly and keeps the k best.
+them is a safe cutoff.  The second phase reads the first list again and collects only the
+entries that can still reach the cutoff, whatever the other lists hold.  The third resolves
+their remaining partial scores exactly and keeps the k best.
 
 Queries and vectors are dealt into blocks of bounded size.  Every task compares one block
 of queries with one of vectors, and passes on at most k entries for each query.
@@ -50,34 +50,50 @@ def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.nonzero(chosen)[1].reshape(len(scores), k)
 
 
+def reaching_scores(queries: np.ndarray, vectors: np.ndarray, cutoffs: np.ndarray, lists: int) -> np.ndarray:
+    """The full scores that reach their query's cutoff; all others are -inf.
+
+    Every vector's first partial score is taken.  The other lists can add no more than the
+    product of both vectors' lengths there, so they are only read where that could be enough.
+    """
+    width = -(-queries.shape[1] // lists)
+    scores = queries[:, :width] @ vectors[:, :width].T
+    asked, stored = queries[:, width:], vectors[:, width:]
+    most = np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(stored, axis=1))
+    # The margin covers the rounding of the lengths; the scores themselves are whole numbers.
+    sufficient = scores + most * (1 + 1e-9) >= cutoffs[:, None]
+    for row, enough in enumerate(sufficient):
+        places = np.flatnonzero(enough)
+        scores[row, places] += stored[places] @ asked[row]
+    scores[~sufficient | (scores < cutoffs[:, None])] = -np.inf
+    return scores
+
+
 def block_entries(rows: pd.DataFrame, k: int, lists: int, cutoffs_known: bool) -> pd.DataFrame:
     """One block of queries against one of vectors.
 
     Without cutoffs: each list's k best entries, with their full scores.  With them: the k
-    best vectors among those that a list finds sufficient, if they reach the cutoff.
+    best vectors among those that reach the cutoff.
     """
     asked = rows[rows["is_query"]]
     stored = rows[~rows["is_query"]].sort_values("vec_id")
     if asked.empty or stored.empty:
         return pd.DataFrame(columns=["query_id", "vec_id", "score"]).astype("int64")
     queries, vectors, ids = _matrix(asked), _matrix(stored), stored["vec_id"].to_numpy()
-    cuts = np.linspace(0, queries.shape[1], lists + 1).astype(int)
-    partial = [queries[:, a:b] @ vectors[:, a:b].T for a, b in zip(cuts, cuts[1:])]
     own = asked["vec_id"].to_numpy()[:, None] == ids[None, :]
-    total = sum(partial)
-    total[own] = -np.inf
-    found = np.zeros(total.shape, bool)
-    line = np.arange(len(asked))[:, None]
     if cutoffs_known:
-        cutoff = asked["cutoff"].to_numpy(dtype=float, na_value=-np.inf)[:, None]
-        sufficient = np.logical_or.reduce([x >= cutoff / lists for x in partial])
-        total[~sufficient | (total < cutoff)] = -np.inf
-        found[line, best_of(total, ids, k)] = True
+        total = reaching_scores(queries, vectors, asked["cutoff"].to_numpy(dtype=float, na_value=-np.inf), lists)
+        local = [total]
     else:
-        for entries in partial:
-            entries[own] = -np.inf
-            found[line, best_of(entries, ids, k)] = True
-    query, vector = np.nonzero(found & np.isfinite(total))
+        cuts = np.linspace(0, queries.shape[1], lists + 1).astype(int)
+        local = [queries[:, a:b] @ vectors[:, a:b].T for a, b in zip(cuts, cuts[1:])]
+        total = sum(local)
+    found = np.zeros(total.shape, bool)
+    line = np.arange(len(asked))[:, None]
+    for entries in local:
+        entries[own] = -np.inf
+        found[line, best_of(entries, ids, k)] = True
+    query, vector = np.nonzero(found & np.isfinite(total) & ~own)
     return pd.DataFrame(
         {
             "query_id": asked["vec_id"].to_numpy()[query],

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetally.llm.components import connected_components
-from pagetally.llm.topk import top_k
+from pagetally.llm.topk import reaching_scores, top_k
 from pagetally.llm.vectordup import similar_vectors
 
 ODD = [
@@ -111,3 +111,15 @@ def test_components_of_chains_stars_and_loops(spark):
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     wanted = {i: 100 for i in range(100, 161)} | {i: 500 for i in range(500, 700)} | {7: 7, 8: 7, 9: 7}
     assert found == wanted
+
+
+@pytest.mark.parametrize("lists", [1, 2, 3])
+def test_scores_short_of_the_cutoff_are_left_out(lists):
+    rng = np.random.default_rng(5)
+    queries, vectors = (rng.integers(-900, 900, (n, 7)).astype(float) for n in (20, 300))
+    queries[0], vectors[:3] = 0, 0
+    full = queries @ vectors.T
+    cutoffs = np.sort(full, axis=1)[:, -10]  # reached exactly by one vector at least
+    cutoffs[1] = -np.inf
+    expected = np.where(full >= cutoffs[:, None], full, -np.inf)
+    assert np.array_equal(reaching_scores(queries, vectors, cutoffs, lists), expected)
