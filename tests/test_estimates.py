@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetally import entrypoints as jobs
 from pagetally.operators.approx import approx_top_pages
-from pagetally.operators.profiles import forecast_next_day
+from pagetally.operators.profiles import forecast_next_day, kmeans_language_profiles
 from pagetally.operators.titles import nfc, percent_decoded
 
 
@@ -119,6 +119,20 @@ def test_ewma_matches_the_recursion(spark, tables):
             assert math.isclose(baseline, level, rel_tol=1e-12, abs_tol=1e-9)
 
 
+def test_languages_with_the_same_daily_shape_share_a_cluster(spark):
+    """Six made-up languages of different size, busy either at night or in the afternoon."""
+    start = datetime(2030, 3, 1, tzinfo=timezone.utc)
+    rows = [
+        (start + timedelta(hours=hour), f"{peak}-{size}", size * (100 if abs(hour % 24 - peak) < 3 else 1 + hour % 2))
+        for peak in (3, 15) for size in (1, 40, 5000) for hour in range(72)
+    ]
+    hourly = spark.createDataFrame(rows, "hour timestamp, language string, total_requests long")
+    found = {x.language: x for x in kmeans_language_profiles(hourly, k=2).collect()}
+    groups = [{found[f"{peak}-{size}"].cluster for size in (1, 40, 5000)} for peak in (3, 15)]
+    assert sorted(map(sorted, groups)) == [[0], [1]]
+    assert found["3-40"].night_share > 0.9 > 0.1 > found["15-40"].night_share
+
+
 def test_clusters_and_forecast_cover_every_language(spark, tables):
     languages = {r.language for r in jobs.requests_by_language(spark, tables).collect()}
     clusters = jobs.kmeans_language_profiles(spark, tables).collect()
