@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ HEAVY_HITTER_SHARE = 0.001
 
 _UNIT = float(1 << 53)
 
+# So many lines are added to a task's page counters at once.
+_SETTLED_TOGETHER = 1_000_000
+
 
 def approx_distinct_pages_by_language(views: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """language, estimated_pages: estimated distinct (project, page_title) pairs."""
@@ -45,34 +49,47 @@ def approx_distinct_pages_by_language(views: DataFrame, rsd: float = DISTINCT_RS
     )
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys with the sums of their counts."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(place, weights=counts, minlength=len(distinct))
+
+
 def page_counters(views: DataFrame, capacity: int) -> DataFrame:
-    """At most ``capacity`` pages of each task with a lower bound of their positive requests.
+    """At most ``capacity`` page hashes of each task with a lower bound of their positive requests.
 
-    When a task holds more pages, the largest count that has no room is taken off all others
-    (a weighted Misra-Gries summary), so a page is undercounted by at most the sum of what was
-    taken off.  That ``error`` and the exact ``total`` of all requests come in a row without a page.
+    When a task holds more, the largest count that has no room is taken off all others (a
+    weighted Misra-Gries summary), so a page is undercounted by at most the sum of what was
+    taken off.  That ``error`` and the exact ``total`` of all requests come in a row without a
+    page.  Pages whose hashes coincide share a count, which can only raise it.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, total, error = None, 0, 0.0
+        held, waiting, size, total, error = (np.empty(0, np.int64), np.empty(0)), [], 0, 0, 0.0
+
+        def settle() -> None:
+            nonlocal held, waiting, size, error
+            keys, counts = _summed(*(np.concatenate(x) for x in zip(held, *waiting)))
+            if len(keys) > capacity:
+                cut = np.partition(counts, -capacity - 1)[-capacity - 1]
+                keys, counts, error = keys[counts > cut], counts[counts > cut] - cut, error + float(cut)
+            held, waiting, size = (keys, counts), [], 0
+
         for batch in batches:
-            total += sum(batch["request_count"].tolist())
-            rising = batch[batch["request_count"] > 0].astype({"request_count": float})
-            counts = rising.groupby(list(PAGE), sort=False)["request_count"].sum()
-            held = counts if held is None else held.add(counts, fill_value=0)
-            if len(held) > capacity:
-                cut = held.nlargest(capacity + 1).iloc[-1]
-                held, error = held[held > cut] - cut, error + cut
-        if held is not None:
-            yield held.rename("at_least").reset_index()
-        yield pd.DataFrame({"total": [str(total)], "error": [error]})
-
-    schema = "language string, project string, page_title string, at_least double, total string, error double"
-    columns = [x.split()[0] for x in schema.split(", ")]
-    texts = dict.fromkeys([*PAGE, "total"], object)
-    return views.select(*PAGE, "request_count").mapInPandas(
-        lambda batches: (x.reindex(columns=columns).astype(texts) for x in summarize(batches)), schema
-    )
+            requests = batch["request_count"].to_numpy()
+            # Halves of 32 bits each, whose sums cannot overflow.
+            total += (int((requests >> 32).sum()) << 32) + int((requests & 0xFFFFFFFF).sum())
+            rising = requests > 0
+            waiting.append((batch["page"].to_numpy()[rising], requests[rising].astype(float)))
+            size += len(requests)
+            if size >= _SETTLED_TOGETHER:
+                settle()
+        settle()
+        yield pd.DataFrame({"page": held[0], "at_least": held[1], "total": None, "error": None})
+        yield pd.DataFrame({"page": [None], "at_least": [None], "total": [str(total)], "error": [error]})
+
+    schema = "page bigint, at_least double, total string, error double"
+    return views.select(F.xxhash64(*PAGE).alias("page"), "request_count").mapInPandas(summarize, schema)
 
 
 def approx_top_pages(views: DataFrame, share: float = HEAVY_HITTER_SHARE, capacity: int = 10_000) -> DataFrame:
@@ -87,9 +104,9 @@ def approx_top_pages(views: DataFrame, share: float = HEAVY_HITTER_SHARE, capaci
     total, error = counters.where("total is not null").agg(wide, F.sum("error")).first()
     least = share * float(total or 0)
     if least > 2 * (error or 0):
-        candidates = counters.where("total is null").groupBy(*PAGE).agg(F.sum("at_least").alias("at_least"))
-        candidates = candidates.where(F.col("at_least") >= (least - error) * (1 - 1e-9)).select(*PAGE)
-        views = views.join(candidates, list(PAGE), "left_semi")
+        candidates = counters.where("total is null").groupBy("page").agg(F.sum("at_least").alias("at_least"))
+        candidates = candidates.where(F.col("at_least") >= (least - error) * (1 - 1e-9)).select("page")
+        views = views.withColumn("page", F.xxhash64(*PAGE)).join(candidates, "page", "left_semi")
     totals = views.groupBy(*PAGE).agg(checked_sum("request_count").alias("estimated_requests"))
     return totals.where(F.col("estimated_requests").cast("double") >= least)
 
