@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from pagetally import entrypoints as jobs
 from pagetally.operators.approx import page_counters
 from pagetally.plans import ingest
 
@@ -33,3 +34,8 @@ def test_a_long_backlog_needs_few_runs(spark, scratch):
     table = os.path.join(scratch, "table")
     assert ingest.ingest_deliveries(spark, landed, table, per_run=1) == 4
     assert ingest.read_ingested_pageviews(spark, table).count() == 15
+
+
+def test_restated_hours_rest_on_stored_sums(spark, sf0001):
+    changes = jobs.restate_late_hours(spark, sf0001)
+    assert not [x for x in changes.inputFiles() if "pagecount_lines" in x]
