@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from pagetally import entrypoints as jobs
 from pagetally.operators.approx import page_counters
-from pagetally.plans import ingest
+from pagetally.plans import dimension, ingest
 
 T0 = dt.datetime(2030, 3, 1, tzinfo=dt.timezone.utc)
 
 
+def plan_text(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_page_counters_hold_no_titles(spark):
     """Made-up counts in one task: one page is busy, the others were requested once."""
     rows = [("en", "WIKIPEDIA", f"P{i}" if i % 4 else "Busy", 1) for i in range(8000)]
@@ -39,3 +43,13 @@ def test_a_long_backlog_needs_few_runs(spark, scratch):
 def test_restated_hours_rest_on_stored_sums(spark, sf0001):
     changes = jobs.restate_late_hours(spark, sf0001)
     assert not [x for x in changes.inputFiles() if "pagecount_lines" in x]
+
+
+def test_a_load_parses_only_its_own_hours(spark, sf0001, monkeypatch):
+    loads = []
+    monkeypatch.setattr(dimension, "load_hours", lambda spark, series, *_: loads.append(series))
+    monkeypatch.setattr(dimension, "page_totals", lambda *_: None)
+    jobs.page_dimension_load(spark, sf0001)
+    assert len(loads) == 2
+    # Below the parse stands the condition on the hour in the file's name.
+    assert all("pagecounts-" in plan_text(x).split("Generate")[-1].split("\n", 1)[1] for x in loads)
