@@ -51,15 +51,19 @@ def current_version(spark: SparkSession, store: str) -> Version:
     return Version(**json.loads(ops.read_text(f"{store}/{_VERSIONS}/{max(names)}")))
 
 
-def write_parts(rows: DataFrame, part: Column, store: str, table: str) -> Parts:
+def write_parts(rows: DataFrame, part: Column, store: str, table: str, gathered: bool = True) -> Parts:
     """Write rows into new folders of the store, one for each value of `part` (a plain word).
 
-    They belong to the table once a version names them.
+    They belong to the table once a version names them.  Rows of a part are gathered into few
+    files first, which shuffles them all.  Rows that lie roughly in the order of their parts
+    need no gathering.
     """
     name = f"{table}-{uuid.uuid4().hex[:12]}"
     keyed = rows.withColumn("part", part)
-    # Adaptive execution merges small parts and splits large ones over several files.
-    keyed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{store}/{name}")
+    if gathered:
+        # Adaptive execution merges small parts and splits large ones over several files.
+        keyed = keyed.hint("rebalance", "part")
+    keyed.write.partitionBy("part").parquet(f"{store}/{name}")
     names = FileOps(rows.sparkSession, store).list_names(f"{store}/{name}")
     return {x.removeprefix("part="): [f"{name}/{x}"] for x in names if x.startswith("part=")}
 

@@ -8,6 +8,8 @@ them only the totals of the touched hours are computed anew.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,20 +26,22 @@ HOURLY = "hour timestamp, language string, total_requests bigint"
 WITHDRAWN = "delivery_id bigint"
 
 
-def stored_pageviews(copies: DataFrame) -> DataFrame:
-    """The page views that the stored copies amount to, with the hour of their file."""
-    return accepted(earliest_copies(copies, ["hour", *PAGEVIEW_COLUMNS, "reason"])).drop("reason")
+def stored_pageviews(copies: DataFrame, columns: Sequence[str] = PAGEVIEW_COLUMNS) -> DataFrame:
+    """The page views that the stored copies amount to, with the hour of their file and ``columns``."""
+    return accepted(earliest_copies(copies, ["hour", *columns, "reason"])).drop("reason")
 
 
 def _hourly(copies: DataFrame) -> DataFrame:
-    return hourly_requests_by_language(stored_pageviews(copies.where("hour is not null")))
+    views = stored_pageviews(copies.where("hour is not null"), ["language", "request_count"])
+    return hourly_requests_by_language(views)
 
 
 def store_copies(spark: SparkSession, landed: DataFrame, store: str) -> Version:
     """Start a store from landed lines: all their copies, parsed, and the hourly totals."""
     rows = with_hour(classify(visible_landed(landed)))
     columns = [x.split()[0] for x in COPIES.split(", ")]
-    copies = write_parts(rows.select(columns), day_of("hour"), store, "copies")
+    # Lines land file by file, so those of a day already lie together.
+    copies = write_parts(rows.select(columns), day_of("hour"), store, "copies", gathered=False)
     written = read_version(spark, store, Version(0, {"copies": copies}), "copies", COPIES)
     hourly = write_parts(_hourly(written), day_of("hour"), store, "hourly")
     return commit(spark, store, current_version(spark, store), {"copies": copies, "hourly": hourly})
@@ -66,7 +70,7 @@ def withdraw(spark: SparkSession, deliveries: DataFrame, store: str) -> tuple[Ve
     days = [x["day"] for x in hours.select("day").distinct().collect()]
 
     kept = read_version(spark, store, before, "copies", COPIES, days).join(new, "delivery_id", "left_anti")
-    copies = {x: [] for x in days} | write_parts(kept, day_of("hour"), store, "copies")
+    copies = {x: [] for x in days} | write_parts(kept, day_of("hour"), store, "copies", gathered=False)
     left = read_version(spark, store, Version(0, {"copies": copies}), "copies", COPIES)
     untouched = read_version(spark, store, before, "hourly", HOURLY, days).join(hours, "hour", "left_anti")
     totals = untouched.unionByName(_hourly(left.join(hours.select("hour"), "hour", "left_semi")))

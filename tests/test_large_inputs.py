@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetally import entrypoints as jobs
 from pagetally.operators.approx import page_counters
-from pagetally.plans import dimension, ingest
+from pagetally.plans import dimension, ingest, withdraw
 
 T0 = dt.datetime(2030, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -53,3 +53,10 @@ def test_a_load_parses_only_its_own_hours(spark, sf0001, monkeypatch):
     assert len(loads) == 2
     # Below the parse stands the condition on the hour in the file's name.
     assert all("pagecounts-" in plan_text(x).split("Generate")[-1].split("\n", 1)[1] for x in loads)
+
+
+def test_hourly_totals_of_stored_copies_read_no_titles(spark, scratch):
+    spark.createDataFrame([], withdraw.COPIES).write.parquet(f"{scratch}/copies")
+    copies = spark.read.schema(withdraw.COPIES).parquet(f"{scratch}/copies")
+    steps = plan_text(withdraw._hourly(copies)).split("Relation")[0]
+    assert "language" in steps and "page_title" not in steps
