@@ -8,6 +8,7 @@ small for long titles; the titles themselves decide in the end.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +16,25 @@ from pagetally.operators.titles import DECODED_TITLES_SQL_CTE
 from pagetally.plans.workspace import materialize_small
 
 
+# A title's hash is the sum of its characters times rising powers of an odd number, in 64 bits.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
+
+
+def form_hashes(title: str) -> np.ndarray:
+    """Hashes of a title and of all that is left when one character goes, in time that grows with its length."""
+    characters = np.frombuffer(title.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
+    terms = characters * np.cumprod(np.full(len(characters), _BASE, np.uint64))
+    until = np.cumsum(terms)
+    whole = until[-1:] if len(until) else np.zeros(1, np.uint64)
+    # The characters behind the one left out move up by one place.
+    shorter = until - terms + (whole - until) * _INVERSE
+    return np.unique(np.concatenate([whole, shorter])).view(np.int64)
+
+
 def shortened_forms(title: str) -> Column:
-    """Hashes of a site's title and of all that is left when one character goes."""
-    text, length = F.col(title), F.length(title)
-    site_hash = lambda form: F.xxhash64("language", "project", form)
-    shorter = F.transform(
-        F.sequence(F.lit(1), length),
-        lambda i: site_hash(F.concat(text.substr(F.lit(1), i - 1), text.substr(i + 1, length))),
-    )
-    return F.array_distinct(F.concat(F.array(site_hash(text)), F.when(length > 0, shorter).otherwise(F.array())))
+    """Hashes of a title and of all that is left when one character goes."""
+    return F.pandas_udf(lambda titles: titles.map(form_hashes), "array<bigint>")(title)
 
 
 def misspelled_titles(decoded: DataFrame, times: int = 10) -> DataFrame:
@@ -41,7 +52,9 @@ def misspelled_titles(decoded: DataFrame, times: int = 10) -> DataFrame:
             F.xxhash64("language", "project", "decoded_title").alias("page"),
         )
     )
-    forms = pages.select("page", "total_requests", F.explode(shortened_forms("title")).alias("form"))
+    forms = pages.select(
+        "page", "total_requests", "language", "project", F.explode(shortened_forms("title")).alias("form")
+    ).select("page", "total_requests", F.xxhash64("language", "project", "form").alias("form"))
     # Most pages have too few requests to be anyone's likely title.
     busy = forms.where(F.col("total_requests") >= times).select(
         F.col("page").alias("likely_page"), F.col("total_requests").alias("likely_requests"), "form"

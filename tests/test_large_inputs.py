@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetally import entrypoints as jobs
 from pagetally.operators.approx import page_counters
+from pagetally.operators.misspellings import form_hashes
 from pagetally.plans import dimension, ingest, withdraw
 
 T0 = dt.datetime(2030, 3, 1, tzinfo=dt.timezone.utc)
@@ -60,3 +61,12 @@ def test_hourly_totals_of_stored_copies_read_no_titles(spark, scratch):
     copies = spark.read.schema(withdraw.COPIES).parquet(f"{scratch}/copies")
     steps = plan_text(withdraw._hourly(copies)).split("Relation")[0]
     assert "language" in steps and "page_title" not in steps
+
+
+def test_titles_one_character_apart_share_a_form():
+    title = "Zürich_𝄞" * 3000
+    for other in (title[:500] + "x" + title[501:], title[:-1], "x" + title, title[:7000] + "é" + title[7000:]):
+        assert set(form_hashes(title)) & set(form_hashes(other))
+    assert not set(form_hashes(title)) & set(form_hashes(title[2:]))
+    assert set(form_hashes("")) == set(form_hashes("a")) & set(form_hashes("b"))
+    assert len(form_hashes("abc")) == 4
