@@ -6,6 +6,7 @@ checked against the hourly lines before they take the place of earlier ones.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,15 +56,20 @@ def archive_days(spark: SparkSession, hourly_views: DataFrame, store: str) -> Ve
     their hourly counts, equal those of the lines; otherwise ArchiveMismatch is raised.
     """
     before = current_version(spark, store)
-    parts = write_parts(daily_pages(hourly_views), F.col("day").cast("string"), store, "daily")
+    # Kept on the executors' disks for the check, so that lines are parsed once.
+    hourly_views = hourly_views.select(*PAGE, "hour", "request_count", "content_size").persist(StorageLevel.DISK_ONLY)
+    try:
+        parts = write_parts(daily_pages(hourly_views), F.col("day").cast("string"), store, "daily")
+        lines = hourly_views.withColumn("day", utc_date(F.col("hour")))
+        requests = F.col("request_count")
+        expected = _sums(lines, requests, F.col("content_size"), requests)
+    finally:
+        hourly_views.unpersist()
     written = read_version(spark, store, Version(0, {"daily": parts}), "daily", DAILY)
     spread = F.aggregate(
         "hourly_requests", F.lit(0).cast("decimal(38,0)"),
         lambda total, x: (total + F.coalesce(x, F.lit(0))).cast("decimal(38,0)"),
     )
-    lines = hourly_views.withColumn("day", utc_date(F.col("hour")))
-    requests = F.col("request_count")
-    expected = _sums(lines, requests, F.col("content_size"), requests)
     found = _sums(written, F.col("total_requests"), F.col("total_bytes"), spread)
     if found != expected:
         days = sorted(str(x) for x in {*found, *expected} if found.get(x) != expected.get(x))

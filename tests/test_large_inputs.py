@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagetally import entrypoints as jobs
 from pagetally.operators.approx import page_counters
 from pagetally.operators.misspellings import form_hashes
-from pagetally.plans import dimension, ingest, withdraw
+from pagetally.plans import daily, dimension, ingest, withdraw
 
 T0 = dt.datetime(2030, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -70,3 +70,22 @@ def test_titles_one_character_apart_share_a_form():
     assert not set(form_hashes(title)) & set(form_hashes(title[2:]))
     assert set(form_hashes("")) == set(form_hashes("a")) & set(form_hashes("b"))
     assert len(form_hashes("abc")) == 4
+
+
+def test_a_day_is_archived_and_checked_in_one_pass_over_its_lines(spark, scratch):
+    """Made-up lines that count how often they are computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        seen.add(1)
+        return n
+
+    views = spark.range(100).select(
+        F.lit("en").alias("language"), F.lit("WIKIPEDIA").alias("project"), F.concat(F.lit("P"), F.col("id") % 7).alias("page_title"),
+        F.timestamp_seconds(F.lit(1_898_553_600) + F.col("id") % 30 * 3600).alias("hour"),
+        counted("id").alias("request_count"), F.lit(1).cast("long").alias("content_size"),
+    )
+    daily.archive_days(spark, views, scratch)
+    assert seen.value == 100
+    assert daily.read_days(spark, scratch).agg(F.sum("total_requests")).first()[0] == 4950
