@@ -30,7 +30,8 @@ from pagetally.llm.words import mixed, shingle_sets
 
 POSITIONS = 128
 PIVOTS = 8
-BLOCK = 256
+BLOCK = 1024
+WORDS = 1 << 19
 NAMES = 1 << 20
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 1 << 32, (POSITIONS, 1), dtype=np.uint32) | np.uint32(1)
@@ -170,16 +171,15 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 
 
 def in_cells(nodes: DataFrame) -> DataFrame:
-    """nodes (node, n, doc_id, ...) dealt into cells of few documents, in which any two of a node meet.
+    """nodes (node, blocks, doc_id, ...) dealt into cells, in which any two documents of a node meet.
 
-    A node of more than about BLOCK documents is split into blocks, with a cell for every two
-    of them: a document is copied once for each block of its node, and never paired by Spark.
+    A node is split into so many blocks, with a cell for every two of them: a document is copied
+    once for each block of its node, and never paired by Spark.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    spread = nodes.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
+    own = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("blocks")).cast("int")
+    spread = nodes.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
     cell = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
-    return spread.withColumn("cell", cell).drop("node", "n", "own", "other")
+    return spread.withColumn("cell", cell).drop("node", "blocks", "own", "other")
 
 
 def each_cell(rows: DataFrame, compare, schema: str) -> DataFrame:
@@ -211,7 +211,8 @@ def likely_members(percent: int):
     """The documents of a cell that may reach the similarity with one of another class.
 
     Judged by their sizes and signatures, whose agreement may lie four standard deviations
-    below the threshold.
+    below the threshold.  The cell is a node for the comparison of texts, in one block for
+    about every WORDS shingles.
     """
     least = percent / 100
     floor = least - 4 * (least * (1 - least) / POSITIONS) ** 0.5
@@ -227,24 +228,27 @@ def likely_members(percent: int):
             near &= classes[own, None] != classes
             near &= np.minimum(sizes[own, None], sizes) * 100 >= np.maximum(sizes[own, None], sizes) * percent
             found[own] = near.any(axis=1)
-        return cell.select(["cell", "doc_id", "class"]).filter(pa.array(found))
+        blocks = np.full(len(cell), 1 + sizes[found].sum() // WORDS, np.int32)
+        named = cell.select(["cell", "doc_id", "class"]).rename_columns(["node", "doc_id", "class"])
+        return named.append_column("blocks", pa.array(blocks)).filter(pa.array(found))
 
     return members
 
 
-def common_shingles(sets: list[np.ndarray], columns: int = 1 << 13) -> np.ndarray:
-    """How many shingles each two of the sets share."""
+def common_shingles(sets: list[np.ndarray], entries: int = 1 << 22) -> np.ndarray:
+    """How many shingles each two of the sets share, found with matrices of so many entries."""
+    columns = max(1, entries // len(sets))
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts > 1
     column = (np.cumsum(shared) - 1)[place]
     owner, column = owner[shared[place]], column[shared[place]]
-    common = np.zeros((len(sets), len(sets)), np.int64)
+    common = np.zeros((len(sets), len(sets)), np.int32)
     for low in range(0, int(shared.sum()), columns):
         part = (column >= low) & (column < low + columns)
         held = np.zeros((len(sets), min(columns, int(shared.sum()) - low)), np.float32)
         held[owner[part], column[part] - low] = 1
-        common += (held @ held.T).astype(np.int64)
+        common += (held @ held.T).astype(np.int32)
     return common
 
 
@@ -258,10 +262,11 @@ def joining_links(width: int, percent: int):
         ids, classes = cell["doc_id"].to_numpy(), cell["class"].to_numpy().copy()
         sets = list(shingle_sets(cell["text"].combine_chunks(), width))
         sizes, common = np.array([len(x) for x in sets]), common_shingles(sets)
-        similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
         found = []
         for i in range(len(ids)):
-            others = np.flatnonzero(similar[i] & (classes != classes[i]))
+            shared = common[i].astype(np.int64)
+            similar = 100 * shared >= percent * (sizes[i] + sizes - shared)
+            others = np.flatnonzero(similar & (classes != classes[i]))
             for joined, first in zip(*np.unique(classes[others], return_index=True), strict=True):
                 found.append((ids[i], ids[others[first]]))
                 classes[classes == joined] = classes[i]
@@ -297,7 +302,8 @@ def similar_documents(
     hundredths or more are linked; component_id is the smallest id reachable by links.  Texts
     that are null or have no words link with nothing.  Rows without an id get the class of an
     equal text, if there is one, and start no class.  Nodes still large at the last depth are
-    compared all the same.
+    compared all the same, and so are those with a class of a quarter of their documents or
+    more: near copies go the same ways, so deeper nodes would only repeat their comparison.
     """
     sketched = stored(
         docs.select("doc_id", sketch_udf(width, trees)("text").alias("sketch")).select("doc_id", "sketch.*"),
@@ -325,23 +331,25 @@ def similar_documents(
     level = level.join(classes, F.col("doc_id") == F.col("id"), "left").select(
         "node", "doc_id", F.coalesce("component_id", "doc_id").alias("class")
     )
-    likely = None
+    likely, whole = None, (F.col("n") <= small) | (F.col("largest") * 4 >= F.col("n"))
     for at in range(1, depth + 1):
         mixed_nodes = (
             level.groupBy("node", "class")
             .agg(F.count("*").alias("n"))
             .groupBy("node")
-            .agg(F.sum("n").alias("n"), F.count("*").alias("classes"))
+            .agg(F.sum("n").alias("n"), F.max("n").alias("largest"), F.count("*").alias("classes"))
             .where("classes > 1")
-            .drop("classes")
+            .select("node", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"), whole.alias("whole"))
         )
         level = stored(level.join(mixed_nodes, "node"), "open-nodes")
-        ready = level if at == depth else level.where(F.col("n") <= small)
+        ready = (level if at == depth else level.where("whole")).drop("whole")
         members = each_cell(
-            in_cells(ready.join(brief, "doc_id")), likely_members(percent), "cell long, doc_id long, class long"
+            in_cells(ready.join(brief, "doc_id")),
+            likely_members(percent),
+            "node long, doc_id long, class long, blocks int",
         )
         likely = members if likely is None else likely.unionAll(members)
-        large = level.where(F.col("n") > small)
+        large = level.where("not whole")
         if at == depth or large.isEmpty():
             break
         level = stored(
@@ -352,7 +360,7 @@ def similar_documents(
         )
     likely = stored(likely, "likely-members")
     texts = named_texts(likely.select("doc_id"), docs)
-    more = each_cell(likely.join(texts, "doc_id"), joining_links(width, percent), "a long, b long")
+    more = each_cell(in_cells(likely.join(texts, "doc_id")), joining_links(width, percent), "a long, b long")
     classes = connected_components(links.unionAll(more))
 
     found = sketched.select("doc_id", *keys).join(

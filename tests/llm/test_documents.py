@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pagetally.llm import neardup
 from pagetally.llm.mixing import mix_plan, mixed_documents, source_targets, taken_words
 from pagetally.llm.neardup import similar_documents, without_near_duplicates
 from pagetally.llm.packing import pack_documents, sum_of_squares
+from pagetally.llm.storage import stored
 from pagetally.llm.tokens import token_counts
 from pagetally.llm.vocabulary import vocabulary_path
 
@@ -100,6 +102,29 @@ def test_large_groups_and_a_shared_passage(spark):
     assert Counter(x["component_id"] for x in rows) == {0: 100} | {i: 1 for i in range(100, 200)}
 
 
+def test_near_copies_meet_others_in_few_nodes(spark, monkeypatch):
+    """Close copies of one text and looser ones, which all go the same ways."""
+    rng, base = random.Random(9), [f"b{i}" for i in range(150)]
+    texts = []
+    for i in range(400):
+        own = list(base)
+        for _ in range(2 if i % 2 else 7):
+            own[rng.randrange(150)] = f"c{rng.randrange(10**6)}"
+        texts.append(" ".join(own))
+    met = []
+
+    def counted(df, label, codec="snappy"):
+        rows = stored(df, label, codec)
+        met.extend([rows.count()] if label == "likely-members" else [])
+        return rows
+
+    monkeypatch.setattr(neardup, "stored", counted)
+    found = similar_documents(documents(spark, texts), small=16).select("doc_id", "component_id").collect()
+    assert [x["component_id"] for x in sorted(found)] == brute_components(texts, 3, 85)
+    # Four trees with two nodes each at the first depth.
+    assert 0 < met[0] <= 8 * len(texts)
+
+
 def test_near_duplicates_without_ids_and_without_rows(spark):
     docs = documents(spark, ["a b c d", "a b c d", "other text without id"], ids=[4, None, None])
     rows = {(x["doc_id"], x["component_id"], x["kept"]) for x in similar_documents(docs).collect()}
