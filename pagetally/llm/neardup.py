@@ -253,22 +253,23 @@ def common_shingles(sets: list[np.ndarray], entries: int = 1 << 22) -> np.ndarra
 
 
 def joining_links(width: int, percent: int):
-    """Links (a, b) between documents of a cell that join different classes, confirmed on full sets.
+    """Links (a, b) between classes with similar documents in a cell, confirmed on full sets.
 
-    Of many links between two classes, only one is returned.
+    Classes that the cell's other links join already get no further link.
     """
 
     def links(cell: pa.Table) -> pa.Table:
-        ids, classes = cell["doc_id"].to_numpy(), cell["class"].to_numpy().copy()
+        own = cell["class"].to_numpy()
+        classes = own.copy()
         sets = list(shingle_sets(cell["text"].combine_chunks(), width))
         sizes, common = np.array([len(x) for x in sets]), common_shingles(sets)
         found = []
-        for i in range(len(ids)):
+        for i in range(len(own)):
             shared = common[i].astype(np.int64)
             similar = 100 * shared >= percent * (sizes[i] + sizes - shared)
             others = np.flatnonzero(similar & (classes != classes[i]))
             for joined, first in zip(*np.unique(classes[others], return_index=True), strict=True):
-                found.append((ids[i], ids[others[first]]))
+                found.append((own[i], own[others[first]]))
                 classes[classes == joined] = classes[i]
         return pa.table({k: pa.array([x[j] for x in found], pa.int64()) for j, k in enumerate("ab")})
 
@@ -361,13 +362,14 @@ def similar_documents(
     likely = stored(likely, "likely-members")
     texts = named_texts(likely.select("doc_id"), docs)
     more = each_cell(in_cells(likely.join(texts, "doc_id")), joining_links(width, percent), "a long, b long")
-    classes = connected_components(links.unionAll(more))
+    joined = connected_components(more).select(F.col("id").alias("class"), F.col("component_id").alias("joined_id"))
 
     found = sketched.select("doc_id", *keys).join(
         sets.select(*keys, F.col("doc_id").alias("first_id")), keys, "left"
     )
-    component = F.coalesce("component_id", "first_id", "doc_id")
-    return found.join(classes, F.col("first_id") == F.col("id"), "left").select(
+    found = found.join(classes, F.col("first_id") == F.col("id"), "left")
+    component = F.coalesce("joined_id", "class", "doc_id")
+    return found.withColumn("class", F.coalesce("component_id", "first_id")).join(joined, "class", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),

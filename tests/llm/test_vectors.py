@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pagetally.llm import components
 from pagetally.llm.components import connected_components
+from pagetally.llm.storage import stored
 from pagetally.llm.topk import reaching_scores, top_k
 from pagetally.llm.vectordup import similar_vectors
 
@@ -123,3 +125,11 @@ def test_scores_short_of_the_cutoff_are_left_out(lists):
     cutoffs[1] = -np.inf
     expected = np.where(full >= cutoffs[:, None], full, -np.inf)
     assert np.array_equal(reaching_scores(queries, vectors, cutoffs, lists), expected)
+
+
+def test_links_that_form_stars_are_stored_once(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(components, "stored", lambda df, label: tables.append(label) or stored(df, label))
+    links = spark.createDataFrame([(1, 2), (3, 1), (5, 4), (4, 5), (9, 9)], "a long, b long")
+    assert dict(map(tuple, connected_components(links).collect())) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
+    assert len(tables) == 1
