@@ -8,9 +8,11 @@ makes the probabilities honest, and sets below which one a text is rejected.
 
 from __future__ import annotations
 
+import zlib
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +53,18 @@ def subword_counts(text: np.ndarray) -> np.ndarray:
 
 
 def _histograms(texts: pa.Array) -> pa.Array:
+    """The share of each text's subwords in every bucket, compressed, as most buckets are empty."""
     data, bounds = text_bytes(texts)
     counts = (subword_counts(data[a:b]) for a, b in zip(bounds, bounds[1:]))
-    return pa.array([(x / max(1, x.sum())).astype("<f2").tobytes() for x in counts], pa.binary())
+    return pa.array([zlib.compress((x / max(1, x.sum())).astype("<f2").tobytes(), 1) for x in counts], pa.binary())
+
+
+def _unpacked(histograms: pd.Series) -> np.ndarray:
+    """The histograms as rows of one matrix of half precision."""
+    found = np.empty((len(histograms), BUCKETS), "<f2")
+    for row, packed in zip(found, histograms, strict=True):
+        row[:] = np.frombuffer(zlib.decompress(packed), "<f2")
+    return found
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -111,7 +122,7 @@ def fit_languages(
     languages = sorted(rows["lang"].unique())
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 0.0)
-    inputs = np.stack([np.frombuffer(x, "<f2") for x in rows.pop("subwords")])
+    inputs = _unpacked(rows.pop("subwords"))
     labels = rows["lang"].map(languages.index).to_numpy()
     apart = np.arange(len(rows)) % 5 == 4
     logits, bias = trained(inputs, labels, np.flatnonzero(~apart), len(languages))

@@ -30,6 +30,9 @@ STATISTICS = (
     "lines",
 )
 
+# So many rows of fired rules are widened to doubles at a time.
+_ROWS = 2048
+
 _BYTES = np.arange(256)
 _CAPITAL = np.isin(_BYTES, np.arange(65, 91))
 _DIGIT = np.isin(_BYTES, np.arange(48, 58))
@@ -118,15 +121,23 @@ def fires(rule: Rule, values: np.ndarray) -> np.ndarray:
 def lasso_logistic(
     inputs: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 400
 ) -> tuple[float, np.ndarray]:
-    """Intercept and weights of a logistic model, by accelerated proximal gradient steps."""
+    """Intercept and weights of a logistic model, by accelerated proximal gradient steps.
+
+    inputs are booleans, which stay as they are: a step widens only some rows at a time.
+    """
     n, width = inputs.shape
-    rate = 4.0 / max(1.0, np.einsum("ij,ij->", inputs, inputs) / n + 1)
+    rate = 4.0 / max(1.0, np.count_nonzero(inputs) / n + 1)
     weights = ahead = np.zeros(width)
     bias = ahead_bias = float(np.log((labels.mean() + 1e-3) / (1 - labels.mean() + 1e-3)))
     momentum = 1.0
     for _ in range(steps):
-        error = 1 / (1 + np.exp(-(inputs @ ahead + ahead_bias))) - labels
-        stepped = ahead - rate * (inputs.T @ error) / n
+        error, slope = np.empty(n), np.zeros(width)
+        for low in range(0, n, _ROWS):
+            part = slice(low, low + _ROWS)
+            own = inputs[part].astype(float)
+            error[part] = 1 / (1 + np.exp(-(own @ ahead + ahead_bias))) - labels[part]
+            slope += own.T @ error[part]
+        stepped = ahead - rate * slope / n
         new = np.sign(stepped) * np.maximum(np.abs(stepped) - rate * penalty, 0)
         new_bias = ahead_bias - rate * error.mean()
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
@@ -170,7 +181,7 @@ def fit_quality(
     rules = grown_rules(values, target, trees, depth)
     if not rules:
         return float(np.log((target.sum() + 1) / (len(target) - target.sum() + 1))), {}
-    inputs = np.stack([fires(rule, values) for rule in rules], axis=1).astype(float)
+    inputs = np.stack([fires(rule, values) for rule in rules], axis=1)
     bias, weights = lasso_logistic(inputs, target, penalty)
     return bias, {rule: float(w) for rule, w in zip(rules, weights, strict=True) if w}
 

@@ -1,6 +1,7 @@
 """What the classifiers see of a text, against plain loops, and the samples they learn from."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetally.llm import language
-from pagetally.llm.quality import STATISTICS, fires, fit_quality, quality_score, statistics_of, text_statistics
+from pagetally.llm.quality import (
+    STATISTICS,
+    fires,
+    fit_quality,
+    lasso_logistic,
+    quality_score,
+    statistics_of,
+    text_statistics,
+)
 from pagetally.llm.sampling import even_level, even_sample
 
 TEXTS = [
@@ -87,6 +96,32 @@ def test_rules_as_columns_agree_with_rules_in_numpy(spark):
     assert [x["score"] for x in found.collect()] == pytest.approx((1 / (1 + np.exp(-total))).tolist())
 
 
+def test_learning_quality_needs_little_more_than_the_fired_rules():
+    random = np.random.default_rng(3)
+    inputs = random.random((20_000, 200)) < 0.2
+    labels = (random.random(20_000) < np.where(inputs[:, 7], 0.9, 0.2)).astype(float)
+    tracemalloc.start()
+    try:
+        _, weights = lasso_logistic(inputs, labels, 0.0005, steps=40)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert weights.argmax() == 7 and peak < 3 * inputs.nbytes
+
+
+def test_packed_histograms_come_back_whole():
+    texts = ["the cat saw the dog", "x", "", "ÄÖ über çe " * 300]
+    found = language._unpacked(language._histograms(pa.array(texts)).to_pandas())
+    for text, row in zip(texts, found, strict=True):
+        counts = language.subword_counts(np.frombuffer(text.encode(), np.uint8))
+        assert (row == (counts / max(1, counts.sum())).astype("<f2")).all()
+
+
+def test_the_language_sample_travels_in_a_fraction_of_its_size():
+    packed = language._histograms(pa.array(["the cat saw the dog " * 20] * 10))
+    assert packed.nbytes < 10 * language.BUCKETS * 2 / 4
+
+
 def test_samples_are_even_over_languages(spark):
     assert even_level([10, 1000, 1000], 510) == 250
     assert even_level([5, 3], 100) == 5
