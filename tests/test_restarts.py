@@ -106,6 +106,31 @@ def test_a_long_stream_reads_few_folders(spark, landed, scratch):
     assert sorted(map(tuple, tally.latest_totals(spark, state, tally_of).collect())) == [("de", 5), ("en", 7)]
 
 
+def test_copies_of_one_busy_day_are_merged_by_several_tasks(spark, scratch):
+    """Made-up copies that all belong to one day."""
+    live = []
+    for k in range(tally.MERGED):
+        copies = spark.range(20_000).selectExpr(
+            "'/in/a' AS file_path", f"id + {k * 10_000} AS byte_offset", f"timestamp_seconds({k}) AS received_at",
+            f"{k}L AS delivery_id", "md5(cast(id AS string)) AS language", "'wiki' AS project", "id AS request_count",
+            "cast(NULL AS string) AS reason", "true AS added", "7 AS day",
+        )
+        copies.write.partitionBy("day").parquet(f"{scratch}/{tally._CHANGES}/run=made{k}")
+        live.append([f"made{k}", 1])
+    small = {"advisoryPartitionSizeInBytes": "200k", "coalescePartitions.enabled": "false"}
+    for name, value in small.items():
+        spark.conf.set(f"spark.sql.adaptive.{name}", value)
+    try:
+        [[folder, batches]] = tally._merged(spark, scratch, live)
+    finally:
+        for name in small:
+            spark.conf.unset(f"spark.sql.adaptive.{name}")
+    merged = spark.read.parquet(f"{scratch}/{tally._CHANGES}/run={folder}")
+    files = [x["count"] for x in merged.groupBy(F.input_file_name()).count().collect()]
+    assert batches == tally.MERGED and sum(files) == 50_000
+    assert len(files) >= 4 and max(files) < 50_000 / 3
+
+
 def test_late_lines_are_counted_not_added(spark, landed, scratch):
     state = os.path.join(scratch, "state")
     late_row = [(6, "/in/pagecounts-20300301-000000.gz", 40, "en Late 50 1", T0 + dt.timedelta(hours=26))]
