@@ -95,4 +95,7 @@ def read_version(
     """Rows of a table in this version, of all parts or the given ones."""
     held = version.parts(table)
     folders = [f"{store}/{x}" for part in (held if parts is None else parts) for x in held.get(part, [])]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    # With the limit, the optimizer knows that no row can come, and leaves out joins with this table.
+    return spark.createDataFrame([], schema).limit(0)

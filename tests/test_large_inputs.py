@@ -9,6 +9,7 @@ from pagetally import entrypoints as jobs
 from pagetally.operators.approx import page_counters
 from pagetally.operators.misspellings import form_hashes
 from pagetally.plans import daily, dimension, ingest, withdraw
+from pagetally.plans.versions import Version, read_version
 
 T0 = dt.datetime(2030, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -56,6 +57,14 @@ def test_a_load_parses_only_its_own_hours(spark, sf0001, monkeypatch):
     assert all("pagecounts-" in plan_text(x).split("Generate")[-1].split("\n", 1)[1] for x in loads)
 
 
+def test_rows_are_not_read_for_a_join_with_a_table_not_stored_yet(spark, scratch):
+    hours = spark.range(3).select(F.timestamp_seconds("id").alias("hour"))
+    stored = read_version(spark, scratch, Version(), "traffic", dimension.TRAFFIC)
+    assert "Range" not in plan_text(stored.join(hours, "hour", "left_anti"))
+    kept = hours.join(stored, "hour", "left_anti")
+    assert "Join" not in plan_text(kept) and kept.count() == 3
+
+
 def test_hourly_totals_of_stored_copies_read_no_titles(spark, scratch):
     spark.createDataFrame([], withdraw.COPIES).write.parquet(f"{scratch}/copies")
     copies = spark.read.schema(withdraw.COPIES).parquet(f"{scratch}/copies")

@@ -57,6 +57,16 @@ def test_ids_survive_later_and_repeated_loads(spark, scratch):
     assert (totals["P1"], totals["P45"], totals["P55"]) == ((1, 2, -3), (1, 2, 90), (2, 1, 55))
 
 
+def test_odd_rows_are_loaded_as_they_come(spark, scratch):
+    """Made-up traffic: a page without a title, an empty title, a row that comes twice; then a load without rows."""
+    odd = series(spark, [(None, hour(1, 0), 5), ("A", hour(1, 0), 1), ("A", hour(1, 0), 1), ("", hour(1, 1), 2)])
+    for load, brought in ((1, odd), (2, odd.where("false"))):
+        version = dimension.load_hours(spark, brought, scratch, load)
+        totals = {x.page_title: (x.first_load, x.hours, x.total_requests) for x in
+                  dimension.page_totals(spark, scratch, version).collect()}
+        assert totals == {None: (1, 0, 0), "A": (1, 2, 2), "": (1, 1, 2)}
+
+
 def test_a_day_of_the_archive_is_replaced_alone(spark, scratch):
     views = series(spark, [("A", hour(1, 0), 5), ("A", hour(1, 0), 2), ("A", hour(1, 23), 0), ("B", hour(2, 7), 9)])
     views = views.withColumnRenamed("requests", "request_count").withColumn("content_size", F.lit(10).cast("long"))
