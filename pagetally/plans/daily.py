@@ -39,8 +39,10 @@ def daily_pages(hourly_views: DataFrame) -> DataFrame:
         checked_sum("bytes").alias("total_bytes"),
         counts.alias("counts"),
     )
-    every_hour = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.try_element_at("counts", h))
-    return days.withColumn("hourly_requests", every_hour).drop("counts")
+    nothing = F.map_from_arrays(F.sequence(F.lit(0), F.lit(23)), F.array_repeat(F.lit(None).cast("bigint"), 24))
+    # The maps are merged in one go: looked up hour by hour, `counts` would be built anew for each hour.
+    every_hour = F.map_values(F.map_zip_with(nothing, "counts", lambda _hour, _nothing, requests: requests))
+    return days.withColumn("hourly_requests", F.slice(every_hour, 1, 24)).drop("counts")
 
 
 def _sums(rows: DataFrame, *values) -> dict:

@@ -90,6 +90,17 @@ def test_a_faulty_archive_takes_no_day_over(spark, scratch, monkeypatch):
     assert current_version(spark, scratch) == before
 
 
+def test_odd_lines_are_archived_as_they_come(spark, scratch):
+    """Made-up lines: one without a title comes twice, one has no count; hours before 1970 are refused."""
+    views = series(spark, [(None, hour(1, 0), 5), (None, hour(1, 0), 5), ("", hour(1, 23), None), ("", hour(1, 2), 0)])
+    views = views.withColumnRenamed("requests", "request_count").withColumn("content_size", F.lit(10).cast("long"))
+    daily.archive_days(spark, views, scratch)
+    found = {x.page_title: (x.total_requests, x.total_bytes, x.hourly_requests) for x in daily.read_days(spark, scratch).collect()}
+    assert found == {None: (10, 20, [10, *[None] * 23]), "": (0, 20, [None, None, 0, *[None] * 21])}
+    with pytest.raises(daily.ArchiveMismatch, match="1969-12-31"):
+        daily.archive_days(spark, views.withColumn("hour", F.timestamp_seconds(F.lit(-7200))), scratch)
+
+
 def test_archive_spread_out_equals_the_hourly_series(spark, sf0001):
     spread = daily.hourly_series(jobs.daily_page_archive(spark, sf0001))
     want = jobs.page_hourly_series(spark, sf0001).select(*spread.columns)
