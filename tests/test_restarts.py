@@ -70,6 +70,41 @@ def test_stream_stopped_and_restarted_counts_each_line_once(spark, landed, scrat
     assert len(tally.committed_batches(spark, state)) == 3
 
 
+def test_a_first_batch_is_stored_without_comparing_copies(spark, landed, scratch, monkeypatch):
+    compared, summed = [], []
+    changes, merge = tally._changes, tally._merge
+    monkeypatch.setattr(tally, "_changes", lambda *x: compared.append(x) or changes(*x))
+    monkeypatch.setattr(tally, "_merge", lambda *x: summed.append(x[1]) or merge(*x))
+    for batch in (0, 1):
+        tally.process_batch(spark, landed, batch, scratch, stream_jobs.HOURLY_WITH_LATE_CUTOFF)
+        assert len(compared) == batch
+    # Hours are read from file names before the copies are stored, not again for the totals.
+    assert not [x for x in summed if "pagecounts-" in x._jdf.queryExecution().optimizedPlan().toString()]
+
+
+@pytest.mark.parametrize("empty_at", [0, 1])
+def test_odd_rows_count_once_over_batches(spark, scratch, empty_at):
+    """Made-up rows without an offset, a path or a line, and of a file that names no hour; one batch has no rows."""
+    odd = spark.createDataFrame(
+        [
+            (1, "/in/pagecounts-20300301-000000", None, "en A 5 1", T0),
+            (1, None, 0, "en B 9 1", T0),
+            (1, "/in/notes", 0, "en C 2 1", T0),
+            (1, "/in/notes", 9, None, T0),
+        ],
+        SCHEMA,
+    )
+    for tally_of, want in (
+        (stream_jobs.LANGUAGE_TOTALS, [("en", 7)]),
+        (stream_jobs.HOURLY_WITH_LATE_CUTOFF, [("en", 5, 0)]),
+    ):
+        state = f"{scratch}/{len(want[0])}"
+        for batch in range(3):
+            rows = odd.where("false") if batch == empty_at else odd
+            tally.process_batch(spark, rows, batch, state, tally_of)
+        assert sorted(map(tuple, tally.latest_totals(spark, state, tally_of).drop("hour").collect())) == want
+
+
 def test_replayed_batch_does_not_double_count(spark, landed, scratch):
     state = os.path.join(scratch, "state")
     tally.process_batch(spark, landed, 0, state, stream_jobs.LANGUAGE_TOTALS)
