@@ -66,9 +66,10 @@ def archive_days(spark: SparkSession, hourly_views: DataFrame, store: str) -> Ve
     finally:
         hourly_views.unpersist()
     written = read_version(spark, store, Version(0, {"daily": parts}), "daily", DAILY)
+    # Most pages are requested in few hours of a day, so the others are left out before the sum.
     spread = F.aggregate(
-        "hourly_requests", F.lit(0).cast("decimal(38,0)"),
-        lambda total, x: (total + F.coalesce(x, F.lit(0))).cast("decimal(38,0)"),
+        F.array_compact("hourly_requests"), F.lit(0).cast("decimal(38,0)"),
+        lambda total, x: (total + x).cast("decimal(38,0)"),
     )
     found = _sums(written, F.col("total_requests"), F.col("total_bytes"), spread)
     if found != expected:

@@ -98,3 +98,16 @@ def test_a_day_is_archived_and_checked_in_one_pass_over_its_lines(spark, scratch
     daily.archive_days(spark, views, scratch)
     assert seen.value == 100
     assert daily.read_days(spark, scratch).agg(F.sum("total_requests")).first()[0] == 4950
+
+
+def test_the_check_of_an_archive_adds_up_only_hours_with_lines(spark, scratch, monkeypatch):
+    """A made-up page that was requested in one hour."""
+    checked, sums = [], daily._sums
+    monkeypatch.setattr(daily, "_sums", lambda rows, *x: checked.append(rows.select(x[-1])) or sums(rows, *x))
+    views = spark.createDataFrame(
+        [("en", "WIKIPEDIA", "A", T0, 5, 10)],
+        "language string, project string, page_title string, hour timestamp, request_count long, content_size long",
+    )
+    daily.archive_days(spark, views, scratch)
+    assert "filter(hourly_requests" in plan_text(checked[-1])
+    assert checked[-1].first()[0] == 5
